@@ -79,9 +79,11 @@ def _samples(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, tables_dir: str, root: str) -> LifecycleStore:
-    return LifecycleStore(
+    store = LifecycleStore(
         spark, root, read_table(spark, tables_dir, "tracking_runs"), read_table(spark, tables_dir, "registry_log")
     )
+    store.base_scores = read_table(spark, tables_dir, "run_scores")
+    return store
 
 
 def first_model(store: LifecycleStore, with_alias: str | None = None) -> str | None:
@@ -107,6 +109,8 @@ def _log_forest(store: LifecycleStore, fit: FittedForest, model_name: str, run_n
         model_path=path,
         signature=signature_json(),
     )
+    # Held-out scores of the run, the input of validation and comparison.
+    store.log_scores(fit.run_id, fit.data.where(F.col("split") == "test"))
     return path
 
 
@@ -233,9 +237,7 @@ def validate_job(spark: SparkSession, tables_dir: str, root: str | None = None)
     """Validate PENDING versions; record the status and move Challenger to PASSED versions only."""
     root = root or workspace(spark, "validate_job", fresh=True)
     store = _store(spark, tables_dir, root)
-    res = lifecycle.validate_candidates(
-        store.registry(), store.runs(), read_table(spark, tables_dir, "run_scores"), _samples(spark, tables_dir)
-    )
+    res = lifecycle.validate_candidates(store.registry(), store.runs(), store.run_scores(), _samples(spark, tables_dir))
     rows = res.collect()
     events = [(r.model_name, r.version, "tag", "model_validation_status", r.status) for r in rows]
     events += [(r.model_name, r.version, "alias", "Challenger", None) for r in rows if r.status == "PASSED"]
@@ -247,9 +249,7 @@ def compare_and_promote_job(spark: SparkSession, tables_dir: str, root: str | No
     """Compare each Challenger with its target, log the comparison, promote when not worse."""
     root = root or workspace(spark, "compare_and_promote_job", fresh=True)
     store = _store(spark, tables_dir, root)
-    comp = lifecycle.champion_challenger(
-        store.registry(), read_table(spark, tables_dir, "run_scores"), _samples(spark, tables_dir)
-    )
+    comp = lifecycle.champion_challenger(store.registry(), store.run_scores(), _samples(spark, tables_dir))
     rows = comp.collect()
     missing = [r.model_name for r in rows if r.target_version is None]
     events = []
@@ -370,3 +370,40 @@ def batch_inference_job(spark: SparkSession, tables_dir: str, root: str | None =
     table = spark.read.parquet(path)
     replace_table(score_table(model, table, inputs), path)
     return spark.read.parquet(path).select("sample_id", "prediction")
+
+
+def lifecycle_end_to_end(
+    spark: SparkSession,
+    tables_dir: str,
+    root: str | None = None,
+    model_name: str = "wine_quality_lifecycle",
+    trainer: str = "forest",
+) -> DataFrame:
+    """The whole flow in one sequence, on one store: one row per step with its outcome.
+
+    Prepare the exports, profile the classes, train a baseline, train a
+    challenger (``trainer`` 'forest', or 'sweep' for the boosted sweep),
+    validate it, compare it with its target, promote it, and score the
+    sample table with the resulting Champion.
+    """
+    root = root or workspace(spark, "lifecycle_end_to_end", fresh=True)
+    steps: list[tuple[str, str, float | None]] = []
+    prepared = prepare_dataset(spark, tables_dir, root)
+    steps.append(("prepare", "split rows", float(prepared.count())))
+    sep = profile.class_separation(_samples(spark, tables_dir)).where(F.col("separated")).count()
+    steps.append(("profile", "separated features", float(sep)))
+    base = train_baseline_job(spark, tables_dir, root, model_name).collect()
+    steps.append(("train_baseline", "val_auc", base[0].val_auc if base else None))
+    ch = train_challenger_job(spark, tables_dir, root, model_name, trainer).first()
+    steps.append(("train_challenger", f"version {ch.version}", ch.val_auc))
+    val = [r for r in validate_job(spark, tables_dir, root).collect() if r.model_name == model_name]
+    steps.append(("validate", ",".join(f"v{r.version}:{r.status}" for r in val), None))
+    comp = [r for r in compare_and_promote_job(spark, tables_dir, root).collect() if r.model_name == model_name]
+    for r in comp:
+        steps.append(("compare", f"{r.target_role} v{r.target_version}", r.challenger_auc))
+        steps.append(("promote", "promoted" if r.promoted else "kept", r.target_auc))
+    scored = batch_inference_job(spark, tables_dir, root, model_name)
+    steps.append(("score", "scored samples", float(scored.count())))
+    return spark.createDataFrame(
+        [(i + 1, a, b, c) for i, (a, b, c) in enumerate(steps)], "step int, stage string, outcome string, value double"
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarlab.operators import evaluation, history, lifecycle, prepare, profile, split
+from cellarlab.operators import early_stopping as _early, evaluation, history, lifecycle, prepare, profile, split
 from cellarlab.schema import FEATURES, SEED
 from cellarlab.sources import lab_export
 from cellarlab.sources.samples import deduplicate_deliveries as _dedup
@@ -283,3 +283,8 @@ def promote(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lifecycle.promotions(comp)
 
 
+
+
+def early_stopping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best round and patience-50 stop round of every trial's logged validation curve."""
+    return _early.early_stopping(read_table(spark, tables_dir, "round_losses"), patience=50)

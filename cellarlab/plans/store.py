@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import posixpath
+import threading
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -56,6 +57,10 @@ class LifecycleStore:
         self.runs_path = posixpath.join(root, "tracking_runs")
         self.registry_path = posixpath.join(root, "registry_log")
         self.models_path = posixpath.join(root, "models")
+        self.scores_path = posixpath.join(root, "run_scores")
+        self.base_scores: DataFrame | None = None
+        # Appends from concurrent trials must not interleave on one table folder.
+        self._lock = threading.RLock()
 
     # ----------------------------------------------------------- reads
 
@@ -113,6 +118,10 @@ class LifecycleStore:
         start_time: dt.datetime | None = None,
     ) -> bool:
         """Append a run unless one with this id exists; True when appended."""
+        with self._lock:
+            return self._log_run(run_id, model_name, run_name, params, metrics, parent_run_id, eval_split, model_path, signature, start_time)
+
+    def _log_run(self, run_id, model_name, run_name, params, metrics, parent_run_id, eval_split, model_path, signature, start_time) -> bool:
         if self.find_run(run_id) is not None:
             return False
         row = (
@@ -180,6 +189,10 @@ class LifecycleStore:
 
         Returns the number of events written.
         """
+        with self._lock:
+            return self._append_events(events)
+
+    def _append_events(self, events) -> int:
         todo = []
         for model_name, version, kind, key, value in events:
             if kind == "alias":
@@ -217,5 +230,23 @@ class LifecycleStore:
         self.append_events(unset)
         return version
 
+    # ----------------------------------------------------------- scores
+
+    def log_scores(self, run_id: str, scored: DataFrame, score: str = "prediction") -> None:
+        """Append a run's held-out scores (sample_id, score) unless that run already has some."""
+        with self._lock:
+            own = read_path(self.spark, self.scores_path, "run_id string, sample_id bigint, score double")
+            if own.where(F.col("run_id") == run_id).limit(1).count() > 0:
+                return
+            rows = scored.select(F.lit(run_id).alias("run_id"), "sample_id", F.col(score).cast("double").alias("score"))
+            append_rows(rows, self.scores_path)
+
+    def run_scores(self) -> DataFrame:
+        """Given run scores plus those this store logged."""
+        own = read_path(self.spark, self.scores_path, "run_id string, sample_id bigint, score double")
+        if self.base_scores is None:
+            return own
+        return self.base_scores.select("run_id", "sample_id", "score").unionByName(own)
+
     def exists(self) -> bool:
         return path_exists(self.spark, self.root)
