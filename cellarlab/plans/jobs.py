@@ -407,3 +407,19 @@ def lifecycle_end_to_end(
     return spark.createDataFrame(
         [(i + 1, a, b, c) for i, (a, b, c) in enumerate(steps)], "step int, stage string, outcome string, value double"
     )
+
+
+def merge_latest_scores(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Upsert every run's scores into one current score per model and sample; newest run wins.
+
+    Runs are merged in two passes (two hash halves of the run ids) into the
+    same table; the result is the same in any order and after re-merging.
+    """
+    from cellarlab.operators.merge import candidate_scores, merge_into
+
+    root = root or workspace(spark, "merge_latest_scores", fresh=True)
+    path = posixpath.join(root, "latest_scores")
+    cand = candidate_scores(read_table(spark, tables_dir, "run_scores"), read_table(spark, tables_dir, "tracking_runs"))
+    older = F.abs(F.xxhash64("run_id")) % 2 == 0
+    merge_into(path, cand.where(older))
+    return merge_into(path, cand.where(~older)).select("model_name", "sample_id", "run_id", "start_time", "score")

@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from cellarlab.plans import reference_sql, reference_sql_names, reports
+from cellarlab.plans import jobs, reference_sql, reference_sql_names, reports
 
 TABLES = ["wine_samples", "raw_lines", "tracking_runs", "registry_log", "run_scores", "round_losses"]
 
@@ -35,3 +35,11 @@ def test_matches_reference_sql(spark, duck, data_root, name):
     got = [tuple(_norm(x) for x in r) for r in getattr(reports, name)(spark, f"{data_root}/sf0.01").collect()]
     want = [tuple(_norm(x) for x in r) for r in duck.execute(reference_sql(name)).fetchall()]
     assert sorted(got, key=_key) == sorted(want, key=_key)
+
+
+def test_merge_latest_scores_matches_sql_and_is_idempotent(spark, duck, data_root, scratch):
+    d = f"{data_root}/sf0.01"
+    got = [tuple(_norm(x) for x in r) for r in jobs.merge_latest_scores(spark, d, scratch).collect()]
+    again = [tuple(_norm(x) for x in r) for r in jobs.merge_latest_scores(spark, d, scratch).collect()]
+    want = [tuple(_norm(x) for x in r) for r in duck.execute(reference_sql("merge_latest_scores")).fetchall()]
+    assert sorted(got, key=_key) == sorted(want, key=_key) == sorted(again, key=_key)
