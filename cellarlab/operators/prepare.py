@@ -66,11 +66,16 @@ def union_sources(red: DataFrame, white: DataFrame) -> DataFrame:
 
 
 def union_parsed_exports(parsed: DataFrame) -> DataFrame:
-    """Union of the parsed red and white exports, aligned by name, with ``is_red``."""
-    red = parsed.where(F.col("wine_type") == "red").drop("wine_type")
-    white = parsed.where(F.col("wine_type") != "red").drop("wine_type")
-    out = union_sources(red, white)
-    return out.select("file_name", "line_no", *MEASUREMENTS, "quality", F.col("is_red").cast("int"))
+    """Red and white exports stacked, aligned by name, with ``is_red``.
+
+    The export parser already maps every file's fields to columns by header
+    name, so red and white rows share one schema and stacking them is a
+    single projection over one parse (no second scan, no union of two copies
+    of the parsing plan). :func:`union_sources` stacks separately parsed tables.
+    """
+    return parsed.select(
+        "file_name", "line_no", *MEASUREMENTS, "quality", is_red_flag("wine_type").alias("is_red")
+    )
 
 
 def preprocess(unioned: DataFrame, key_cols: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
