@@ -43,3 +43,20 @@ def test_merge_latest_scores_matches_sql_and_is_idempotent(spark, duck, data_roo
     again = [tuple(_norm(x) for x in r) for r in jobs.merge_latest_scores(spark, d, scratch).collect()]
     want = [tuple(_norm(x) for x in r) for r in duck.execute(reference_sql("merge_latest_scores")).fetchall()]
     assert sorted(got, key=_key) == sorted(want, key=_key) == sorted(again, key=_key)
+
+
+WRITING_JOBS = ["save_splits", "load_test_split", "publish_scoring_batch", "prepare_dataset"]
+
+
+@pytest.mark.parametrize("name", WRITING_JOBS + ["signature_check"])
+def test_jobs_match_reference_sql(spark, duck, data_root, scratch, name):
+    fn = getattr(jobs, name)
+    d = f"{data_root}/sf0.01"
+    df = fn(spark, d, scratch) if name in WRITING_JOBS else fn(spark, d)
+    got = [tuple(_norm(x) for x in r) for r in df.collect()]
+    want = [tuple(_norm(x) for x in r) for r in duck.execute(reference_sql(name)).fetchall()]
+    assert sorted(got, key=_key) == sorted(want, key=_key)
+    if name in WRITING_JOBS:
+        # Running again on the same folder replaces, never appends.
+        again = fn(spark, d, scratch)
+        assert again.count() == len(want)
