@@ -95,12 +95,22 @@ def exact_auc(
     """Exact ROC AUC per group: group columns, ``n_positive``, ``n_negative``, ``auc``.
 
     ``scored`` holds valid (non-NULL, non-NaN) scores and 0/1 labels. ``auc``
-    is NULL when a group lacks a class. The sum of ``p * (2 * negatives_below
-    + n)`` is kept as an exact decimal, so the result does not depend on the
-    order of summation.
+    is NULL when a group lacks a class.
     """
     groups = list(group_cols)
-    pairs = with_counts_below(score_pairs(scored, groups, score, label), groups, score, ["_n"], pairs_per_range)
+    return auc_from_pairs(score_pairs(scored, groups, score, label), groups, score, pairs_per_range)
+
+
+def auc_from_pairs(
+    pairs: DataFrame, group_cols: Sequence[str], score: str = "score", pairs_per_range: int = PAIRS_PER_RANGE
+) -> DataFrame:
+    """Exact AUC from one row per (group, score) with ``_p`` positives and ``_n`` negatives.
+
+    The sum of ``p * (2 * negatives_below + n)`` is kept as an exact
+    decimal, so the result does not depend on the order of summation.
+    """
+    groups = list(group_cols)
+    pairs = with_counts_below(pairs, groups, score, ["_n"], pairs_per_range)
     twice_u = (F.col("_p") * (F.col("_n_below") * 2 + F.col("_n"))).cast("decimal(38,0)")
     agg = pairs.groupBy(*groups).agg(
         F.sum("_p").alias("n_positive"), F.sum("_n").alias("n_negative"), F.sum(twice_u).alias("_twice_u")
