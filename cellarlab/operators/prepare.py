@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarlab.functions import all_present, any_missing, high_quality_label, is_red_flag
+from cellarlab.functions import all_present, high_quality_label, is_red_flag
 from cellarlab.schema import FEATURES, MEASUREMENTS
 from cellarlab.sources.samples import SAMPLE_KEY, distinct_samples
-from cellarlab.sources.tables import distinct_by_key
 
 
 class DuplicateKeyError(ValueError):
@@ -129,19 +128,3 @@ def split_feature_label_tables(samples: DataFrame) -> tuple[DataFrame, DataFrame
         SAMPLE_KEY, high_quality_label("quality").alias("label")
     )
     return feats, labs
-
-
-__all__ = [
-    "DuplicateKeyError",
-    "any_missing",
-    "attach_labels",
-    "distinct_by_key",
-    "drop_incomplete",
-    "feature_rows",
-    "label_high_quality",
-    "pack_features",
-    "preprocess",
-    "split_feature_label_tables",
-    "union_parsed_exports",
-    "union_sources",
-]
