@@ -41,3 +41,25 @@ def test_importances(spark, data_root):
 def test_baseline_skips_when_champion_exists(spark, data_root, tmp_path):
     out = jobs.train_baseline_job(spark, f"{data_root}/sf0.01", str(tmp_path), "wine_quality_classifier_000")
     assert out.count() == 0
+
+
+def test_batch_inference_twice_keeps_one_prediction(spark, data_root, tmp_path):
+    d = f"{data_root}/sf0.01"
+    root = str(tmp_path)
+    first = {r.sample_id: r.prediction for r in jobs.batch_inference_job(spark, d, root).collect()}
+    second = {r.sample_id: r.prediction for r in jobs.batch_inference_job(spark, d, root).collect()}
+    assert first == second
+    stored = spark.read.parquet(f"{root}/scored_samples")
+    assert stored.columns.count("prediction") == 1
+    assert all(p is None or 0.0 <= p <= 1.0 for p in first.values())
+
+
+def test_stream_scoring_survives_restart(spark, data_root, tmp_path):
+    from cellarlab.plans import streams
+
+    d = f"{data_root}/sf0.01"
+    root = str(tmp_path)
+    a = {r.sample_id: r.prediction for r in streams.stream_score_samples(spark, d, root).collect()}
+    b = {r.sample_id: r.prediction for r in streams.stream_score_samples(spark, d, root).collect()}
+    n = spark.read.parquet(f"{d}/wine_samples.parquet").select("sample_id").distinct().count()
+    assert a == b and len(a) == n
