@@ -207,9 +207,18 @@ def train_baseline_job(spark: SparkSession, tables_dir: str, root: str | None =
 
 
 def train_challenger_job(
-    spark: SparkSession, tables_dir: str, root: str | None = None, model_name: str | None = None, trainer: str = "forest"
+    spark: SparkSession,
+    tables_dir: str,
+    root: str | None = None,
+    model_name: str | None = None,
+    trainer: str = "forest",
+    sweep_options: dict | None = None,
 ) -> DataFrame:
-    """Always train a candidate and register it as a new version awaiting validation."""
+    """Always train a candidate and register it as a new version awaiting validation.
+
+    ``trainer`` is 'forest' (10 trees, seed 123) or 'sweep' (the best trial of
+    a boosted sweep; ``sweep_options`` go to :func:`cellarlab.plans.tuning.run_sweep`).
+    """
     root = root or workspace(spark, "train_challenger_job", fresh=True)
     schema = "model_name string, version int, run_id string, val_auc double"
     store = _store(spark, tables_dir, root)
@@ -222,7 +231,9 @@ def train_challenger_job(
     elif trainer == "sweep":
         from cellarlab.plans.tuning import run_sweep
 
-        result = run_sweep(spark, tables_dir, store, model_name, f"{model_name}:challenger_sweep:{base}")
+        result = run_sweep(
+            spark, tables_dir, store, model_name, f"{model_name}:challenger_sweep:{base}", **(sweep_options or {})
+        )
         run_id, val_auc = result.best_run_id, result.best_auc
     else:
         raise ValueError(f"unknown trainer {trainer!r}; use 'forest' or 'sweep'")

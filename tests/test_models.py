@@ -63,3 +63,21 @@ def test_stream_scoring_survives_restart(spark, data_root, tmp_path):
     b = {r.sample_id: r.prediction for r in streams.stream_score_samples(spark, d, root).collect()}
     n = spark.read.parquet(f"{d}/wine_samples.parquet").select("sample_id").distinct().count()
     assert a == b and len(a) == n
+
+
+def test_sweep_challenger_registers_best_trial(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from cellarlab.plans.jobs import _store
+
+    d = f"{data_root}/sf0.01"
+    root = str(tmp_path)
+    # A tiny budget keeps the test short; the job's defaults are 96 trials, 1,000 rounds, patience 50.
+    opts = {"n_trials": 2, "parallelism": 2, "max_rounds": 3, "patience": 1}
+    row = jobs.train_challenger_job(spark, d, root, "wine_quality_classifier_000", "sweep", opts).first()
+    again = jobs.train_challenger_job(spark, d, root, "wine_quality_classifier_000", "sweep", opts).first()
+    assert row.version == again.version == 7 and row.run_id == again.run_id
+    runs = _store(spark, d, root).own_runs()
+    assert runs.where(F.col("run_name") == "trial").count() == 2
+    assert runs.where(F.col("run_name") == "boosted_sweep").count() == 1
+    assert row.val_auc is not None and 0.5 < row.val_auc <= 1.0
