@@ -51,13 +51,9 @@ def with_counts_below(
     """
     groups = list(group_cols)
     # One pass over the upstream work: the (group, score) table is checkpointed,
-    # then one aggregate over it gives both its size and a fine quantile grid.
+    # and its size and quantiles are then read from the checkpoint.
     pairs = pairs.checkpoint(eager=True)
-    grid = [i / max_ranges for i in range(1, max_ranges)]
-    stats = pairs.agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx(score, grid, 4 * max_ranges).alias("q")
-    ).first()
-    n_pairs = int(stats["n"])
+    n_pairs = pairs.count()
     n_ranges = min(max_ranges, max(1, math.ceil(n_pairs / pairs_per_range)))
     if n_ranges <= 1:
         w = Window.partitionBy(*groups).orderBy(score).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -66,9 +62,8 @@ def with_counts_below(
             out = out.withColumn(f"{c}_below", F.sum(c).over(w) - F.col(c))
         return out
 
-    qs = stats["q"] or []
-    step = len(grid) / n_ranges
-    cuts = sorted({float(qs[int(round(i * step)) - 1]) for i in range(1, n_ranges) if qs})
+    probs = [i / n_ranges for i in range(1, n_ranges)]
+    cuts = sorted(set(pairs.approxQuantile(score, probs, 1.0 / (4 * n_ranges))))
     splits = [-math.inf] + [c for c in cuts if math.isfinite(c)] + [math.inf]
     ranged = Bucketizer(splits=splits, inputCol=score, outputCol="_range", handleInvalid="keep").transform(pairs)
     totals = ranged.groupBy(*groups, "_range").agg(*[F.sum(c).alias(f"_tot_{c}") for c in value_cols])
