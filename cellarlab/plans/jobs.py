@@ -50,6 +50,7 @@ class FittedForest:
     data: DataFrame  # split rows with ``prediction``
     val_auc: float | None
     run_id: str
+    split_auc: list  # one row per split: split, n_rows, n_positive, auc
 
 
 def auc_by_split(scored: DataFrame) -> DataFrame:
@@ -68,10 +69,10 @@ def fit_and_score_forest(samples: DataFrame, run_key: str, seed: int = SEED) ->
     data = split_samples(samples, seed).persist()
     model = fit_forest(data.where(F.col("split") == "train"), seed=seed)
     scored = _positive_probability(model, data)
-    val = exact_auc(
-        scored.where(F.col("split") == "validation").withColumnRenamed("prediction", "score"), ["split"]
-    ).first()
-    return FittedForest(model, scored, None if val is None else val["auc"], derived_run_id("forest", run_key, seed))
+    # One exact-AUC job for all three splits (three rows reach the driver).
+    per_split = auc_by_split(scored).collect()
+    val = next((r["auc"] for r in per_split if r["split"] == "validation"), None)
+    return FittedForest(model, scored, val, derived_run_id("forest", run_key, seed), per_split)
 
 
 def _samples(spark: SparkSession, d: str) -> DataFrame:
@@ -122,7 +123,10 @@ def random_forest(spark: SparkSession, tables_dir: str, root: str | None = None,
     root = root or workspace(spark, "random_forest", fresh=True)
     fit = fit_and_score_forest(_samples(spark, tables_dir), f"{model_name}:random_forest")
     _log_forest(_store(spark, tables_dir, root), fit, model_name, "random_forest")
-    return auc_by_split(fit.data)
+    return spark.createDataFrame(
+        [(r["split"], r["n_rows"], r["n_positive"], r["auc"]) for r in fit.split_auc],
+        "split string, n_rows bigint, n_positive bigint, auc double",
+    )
 
 
 def positive_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
