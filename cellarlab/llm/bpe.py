@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellarlab.llm.tables import free, read, replaced
+from cellarlab.llm.tables import read
 from cellarlab.llm.words import by_block
 
 #: The split pattern of byte-level tokenizers of this family.

@@ -8,8 +8,8 @@ work in proportion to the input:
 * Equal sets are one class from the start, so copies never meet in a list.
 * Two similar sketches must share a value among each one's rarest ones. Lists hold
   only those, so a passage that many documents quote lists none of them.
-* A list isn't expanded into pairs. Its members first meet a few leaders; only
-  members that this leaves in different groups are then compared with each other.
+* A list isn't expanded into pairs. Its members first meet the most central one;
+  only members that this leaves in different groups are compared further.
 """
 
 from __future__ import annotations
@@ -22,12 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarlab.llm.sketch import maybe_repeated, repeated_values
 from cellarlab.llm.tables import read, settled
 from cellarlab.llm.words import blocks, by_block, runs, words
 
 #: Values that a sketch retains, and how far below the threshold an estimate from them may lie.
 SKETCH = 32
 SLACK = 0.3
+#: Members of a list that are compared each with each; longer lists go by leaders.
+SHORT = 24
 _FILTER_BITS = 26
 
 
@@ -136,33 +139,58 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8, k
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     sketches = settled(_sketches(docs, shingle))
     named = sketches.where("id is not null and n > 0")
-    classes = settled(named.groupBy("print").agg(F.min("id").alias("first"), F.count("*").alias("copies"), F.min_by("low", "id").alias("low")))
-    firsts = classes.select(F.col("first").alias("id"), "low")
-
-    values = firsts.select("id", F.size("low").alias("kept"), F.explode("low").alias("value"))
-    shared = settled(values.groupBy("value").agg(F.count("*").alias("users")).where("users > 1"))
-    listed = values.join(shared, "value")
-    # values of one user come first in the order of rarity, and have no list
-    by_doc = listed.groupBy("id", "kept").agg(F.array_sort(F.collect_list(F.struct("users", "value"))).alias("v"))
-    need = F.floor(F.col("kept") * (threshold - 0.375)).cast("int")
-    take = F.size("v") - F.greatest(need, F.lit(1)) + 1
-    lists = settled(by_doc.where(take > 0).select("id", F.explode(F.slice("v", 1, take)).alias("v")).select("id", F.col("v.value").alias("value")))
+    classes = settled(named.groupBy("print").agg(F.min("id").alias("first"), F.count("*").alias("copies"), F.min_by("low", "id").alias("low"), F.min("n").alias("n")))
+    firsts = classes.select(F.col("first").alias("id"), "n", "low")
+
+    # a value that one sketch alone retains lists nobody; a count-min sketch drops most of these unshuffled
+    sketch = repeated_values(firsts, lambda batch: np.asarray(batch.column("low").flatten()).view(np.uint64), text=None)
 
-    leaders = settled(lists.groupBy("value").agg(F.min_by("id", F.xxhash64("id", "value")).alias("a"), F.count("*").alias("n")).where("n > 1"))
-    sets = settled(_full_sets(docs.where("id is not null"), lists.join(leaders, "value").select("id").distinct(), shingle))
-    pairs = lists.withColumnRenamed("id", "b").join(leaders, "value").where("a != b").select("a", "b").distinct()
+    def retained(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            low = batch.column("low")
+            flat, row = np.asarray(low.flatten()), np.repeat(np.arange(len(low)), np.asarray(low.value_lengths()))
+            hit = maybe_repeated(sketch, flat.view(np.uint64))
+            taken = batch.select(["id", "n"]).take(pa.array(row[hit]))
+            yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(flat[hit])], ["id", "n", "value"])
+
+    values = settled(firsts.mapInArrow(retained, "id long, n long, value long"))
+    shared = values.groupBy("value").agg(F.count("*").alias("users")).where("users > 1")
+    # in the order of rarity, values of one user come first, and have no list
+    by_doc = values.join(settled(shared), "value").groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("users", "value"))).alias("v"), F.sum("users").alias("weight"))
+    need = F.floor(F.least("n", F.lit(SKETCH)) * (threshold - 0.375)).cast("int")
+    take = F.size("v") - F.greatest(need, F.lit(1)) + 1
+    lists = by_doc.where(take > 0).select("id", "n", "weight", F.explode(F.slice("v", 1, take)).alias("v")).select("id", "n", "weight", F.col("v.value").alias("value"))
+    lists = settled(lists)
+    sets = settled(_full_sets(docs.where("id is not null"), lists.select("id").distinct(), shingle))
+
+    # the member whose values have the most users is the least edited of a family: all meet it first
+    alike = (F.col("n") >= F.col("m") * threshold) & (F.col("m") >= F.col("n") * threshold)
+    central = F.max_by(F.struct(F.col("id").alias("a"), F.col("n").alias("m")), F.struct("weight", "id"))
+    leaders = lists.groupBy("value").agg(central.alias("lead"), F.count("*").alias("size")).where("size > 1").select("value", "lead.*")
+    pairs = lists.join(settled(leaders), "value").where((F.col("id") != F.col("a")) & alike).select("a", F.col("id").alias("b")).distinct()
     links = settled(_links(pairs, firsts, sets, threshold, best=True))
     groups = components(links)
 
-    # what is left: members of one list that are still in different groups
-    placed = settled(lists.join(leaders.select("value"), "value").join(groups, "id", "left").select("value", "id", F.coalesce("component", "id").alias("group")))
-    split = placed.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("value")
-    rest = settled(placed.join(split, "value"))
-    other = rest.select("value", F.col("id").alias("b"), F.col("group").alias("other"))
-    pairs = rest.withColumnRenamed("id", "a").join(other, "value").where(F.col("group") < F.col("other")).select("a", "b").distinct()
-    more = settled(_links(pairs, firsts, sets, threshold, best=False))
-    if not more.isEmpty():
-        groups = components(links.union(more))
+    # then members of one list that are still apart: in short lists each with each, in long ones with the
+    # most central member that has no group yet, until such a round links nobody
+    while True:
+        placed = settled(lists.join(groups, "id", "left").select("value", "id", "n", "weight", F.coalesce("component", "id").alias("group")))
+        loose = F.when(F.col("group") == F.col("id"), F.struct("weight", "id"))
+        state = placed.groupBy("value").agg(
+            F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size"),
+            F.max_by(F.struct(F.col("id").alias("a"), F.col("n").alias("m"), F.col("group").alias("other")), loose).alias("lead"),
+        )
+        state = settled(state.where("low < high").select("value", "size", "lead"))
+        short = placed.join(state.where(F.col("size") <= SHORT).select("value"), "value")
+        other = short.select("value", F.col("id").alias("a"), F.col("n").alias("m"), F.col("group").alias("other"))
+        pairs = short.join(other, "value").where((F.col("group") < F.col("other")) & alike).select("a", F.col("id").alias("b"))
+        long = placed.join(state.where((F.col("size") > SHORT) & F.col("lead.a").isNotNull()).select("value", "lead.*"), "value")
+        pairs = pairs.union(long.where((F.col("group") != F.col("other")) & alike).select("a", F.col("id").alias("b"))).distinct()
+        more = settled(_links(pairs, firsts, sets, threshold, best=False))
+        if more.isEmpty():
+            break
+        links = links.union(more)
+        groups = components(links)
 
     copies = classes.where("copies > 1").select("print", "first")
     out = sketches.join(copies, "print", "left").withColumn("first", F.coalesce("first", "id"))

@@ -10,7 +10,6 @@ by a 96-bit fingerprint, after each task has settled the repeats it sees itself.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellarlab.llm.sketch import maybe_repeated, repeated_values
-from cellarlab.llm.tables import attach_spans, covered, free, merged, partitions, read, replaced
+from cellarlab.llm.tables import attach_spans, covered, free, merged, partitions, read
 from cellarlab.llm.words import Words, by_block, lowest, mix, runs, words
 
 #: One window on its way to the task that compares it.
@@ -37,13 +36,13 @@ def _markers(found: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _settle(window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which windows an earlier document in the same lot has, and one first holder of each window."""
+    """Places of the windows that an earlier document in the same lot has, and of those that none has."""
     order = np.lexsort((window["at"], window["id"], window["b"], window["a"]))
     s = window[order]
     new = np.ones(len(s), bool)
     new[1:] = (s["a"][1:] != s["a"][:-1]) | (s["b"][1:] != s["b"][:-1])
     owner = s["id"][new][np.cumsum(new) - 1]
-    return s[s["id"] > owner], s[s["id"] == owner]
+    return order[s["id"] > owner], order[s["id"] == owner]
 
 
 def repeated_passages(docs: DataFrame, n_words: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -70,9 +69,11 @@ def repeated_passages(docs: DataFrame, n_words: int = 50, key: str = "doc_id", t
         window["a"] = runs(found.hash, n_words)[at] if len(at) else 0
         window["b"] = runs(found.hash, n_words, 0xA0761D6478BD642F)[at] >> np.uint64(32) if len(at) else 0
         window["id"], window["at"] = np.asarray(block.column("id"))[row], at - found.first[row]
-        # windows with the same text have the same marker; the low bits of a marker are skewed, so mix again
         late, first = _settle(window)
-        lot = (mix(first["a"]) % np.uint64(lots)).astype(np.int64)
+        # equal windows have the same marker, and neighbours mostly too, so runs stay together; markers are
+        # minima, hence mixed again
+        lot = (mix(low[first]) % np.uint64(lots)).astype(np.int64)
+        late, first = window[late], window[first]
         order = np.argsort(lot, kind="stable")
         lot, first = lot[order], first[order]
         cut = np.searchsorted(lot, np.arange(lots + 1))
@@ -93,7 +94,8 @@ def repeated_passages(docs: DataFrame, n_words: int = 50, key: str = "doc_id", t
                     ready = np.frombuffer(done.as_buffer(), np.int64).reshape(3, -1)
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in ready], ["id", "first", "last"])
         if lot:
-            late, _ = _settle(np.concatenate(lot))
+            window = np.concatenate(lot)
+            late = window[_settle(window)[0]]
             yield merged(late["id"], late["at"], n_words)
 
     shipped = by_block(docs, ship, "lot int, windows binary, spans binary")
