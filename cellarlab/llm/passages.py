@@ -20,21 +20,12 @@ from pyspark.sql import types as T
 
 from cellarlab.llm.sketch import maybe_repeated, repeated_values
 from cellarlab.llm.tables import attach_spans, covered, free, merged, partitions, read
-from cellarlab.llm.words import Words, by_block, lowest, mix, runs, words
+from cellarlab.llm.words import by_block, markers, mix, runs, words
 
 #: One window on its way to the task that compares it.
 _WINDOW = np.dtype([("a", "<u8"), ("b", "<u4"), ("at", "<i4"), ("id", "<i8")])
 
 
-def _markers(found: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every window within one text: its first word, and the value that represents it."""
-    part = (n + 1) // 2
-    low = lowest(mix(runs(found.hash, part)), n - part + 1)
-    counts = np.maximum(found.counts - n + 1, 0)
-    starts = np.repeat(found.first[:-1] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-    return starts, low[starts]
-
-
 def _settle(window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of the windows that an earlier document in the same lot has, and of those that none has."""
     order = np.lexsort((window["at"], window["id"], window["b"], window["a"]))
@@ -51,7 +42,7 @@ def repeated_passages(docs: DataFrame, n_words: int = 50, key: str = "doc_id", t
 
     def values(block: pa.RecordBatch) -> np.ndarray:
         found = words(block.column("text"))
-        at, low = _markers(found, n_words)
+        at, low = markers(found.hash, found.first, n_words)
         new = np.ones(len(low), bool)
         new[1:] = (low[1:] != low[:-1]) | (at[1:] != at[:-1] + 1)
         return low[new]
@@ -61,7 +52,7 @@ def repeated_passages(docs: DataFrame, n_words: int = 50, key: str = "doc_id", t
 
     def ship(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         found = words(block.column("text"))
-        at, low = _markers(found, n_words)
+        at, low = markers(found.hash, found.first, n_words)
         hit = maybe_repeated(sketch, low)
         at, low = at[hit], low[hit]
         row = found.doc()[at] if len(at) else at

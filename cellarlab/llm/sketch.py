@@ -18,7 +18,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 
 from cellarlab.llm.tables import partitions
-from cellarlab.llm.words import blocks
+from cellarlab.llm.words import BLOCK_BYTES, blocks
 
 _SLAB = 20  # log2 of the cells that one row of the exchange covers
 _HOLD = 1 << 21  # values that a task gathers before it writes a part of the sketch
@@ -29,7 +29,7 @@ def _cells(values: np.ndarray, bits: int, rows: int) -> Iterator[np.ndarray]:
         yield r, (values >> np.uint64(r * bits if (r + 1) * bits <= 64 else 64 - bits)) & np.uint64((1 << bits) - 1)
 
 
-def repeated_values(docs: DataFrame, values: Callable[[pa.RecordBatch], np.ndarray], bits: int = 26, rows: int = 2, text: str | None = "text") -> Broadcast:
+def repeated_values(docs: DataFrame, values: Callable[[pa.RecordBatch], np.ndarray], bits: int = 26, rows: int = 2, text: str | None = "text", limit: int = BLOCK_BYTES) -> Broadcast:
     """Sketch what ``values`` gives for each block of texts, or each batch if ``text`` is None (well mixed 64-bit hashes, once per
     document and value where possible). Returns the broadcast bits that :func:`maybe_repeated` reads."""
     slab = min(bits, _SLAB)
@@ -48,7 +48,7 @@ def repeated_values(docs: DataFrame, values: Callable[[pa.RecordBatch], np.ndarr
     def partial(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
         for batch in batches:
-            for block in blocks(batch, text) if text else [batch]:
+            for block in blocks(batch, text, limit) if text else [batch]:
                 held.append(values(block))
                 n += len(held[-1])
                 if n >= _HOLD:

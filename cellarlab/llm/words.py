@@ -156,6 +156,24 @@ def lowest(values: np.ndarray, n: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (n - width)], values[n - width :]) if n > width else values
 
 
+def markers(values: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every window of ``n`` values inside one text: where it starts, and the value that represents it.
+
+    That is the lowest hash among the window's runs of half its length. Equal windows
+    have equal markers, and neighbouring windows mostly share one.
+    """
+    part = (n + 1) // 2
+    low = lowest(mix(runs(values, part)), n - part + 1)
+    counts = np.maximum(np.diff(first) - n + 1, 0)
+    starts = np.repeat(first[:-1] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    return starts, low[starts]
+
+
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """A random 64-bit value for each byte, for hashes of byte strings."""
+    return _BYTES[data]
+
+
 def blocks(batch: pa.RecordBatch, text: str = "text", limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of a batch whose texts have ``limit`` bytes at most, or one row."""
     _, offsets = utf8(batch.column(text))
@@ -167,13 +185,13 @@ def blocks(batch: pa.RecordBatch, text: str = "text", limit: int = BLOCK_BYTES)
 
 
 def by_block(
-    docs: DataFrame, work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch] | pa.RecordBatch], schema: str, text: str = "text"
+    docs: DataFrame, work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch] | pa.RecordBatch], schema: str, text: str = "text", limit: int = BLOCK_BYTES
 ) -> DataFrame:
     """Run ``work`` on every block of texts inside Spark's tasks."""
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch, text):
+            for block in blocks(batch, text, limit):
                 found = work(block)
                 yield from [found] if isinstance(found, pa.RecordBatch) else found
 
