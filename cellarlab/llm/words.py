@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 #: Text bytes that one step of a task holds in its arrays (a longer document is a step of its own).
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 _SPAN = 1 << 16
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 5)
 
