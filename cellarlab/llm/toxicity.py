@@ -31,17 +31,22 @@ LANGUAGES = {
 }
 
 
-def word_rows(found: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Embedding rows of all texts with padding after each, and where each text starts."""
+def padded(found: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of all texts with zeros after each, and where each text starts."""
     gap = max(WIDTHS)
     first = found.first + gap * np.arange(len(found.first))
-    rows = np.full(first[-1], PAD, np.int32)
-    rows[np.arange(len(found.hash)) + gap * found.doc()] = found.hash >> np.uint64(64 - BITS)
-    return rows, first
+    out = np.zeros(first[-1], np.uint64)
+    out[np.arange(len(found.hash)) + gap * found.doc()] = found.hash
+    return out, first
+
+
+def slots(hashes: np.ndarray) -> np.ndarray:
+    return np.where(hashes == 0, PAD, (hashes >> np.uint64(64 - BITS)).astype(np.int64))
 
 
 @dataclass
 class Network:
+    owners: np.ndarray  # the word hash that each embedding row belongs to; other words count as padding
     embedding: np.ndarray  # PAD + 1 rows
     filters: list[np.ndarray]  # by width: (width, SIZE, FILTERS)
     bias: np.ndarray
@@ -68,8 +73,9 @@ class Network:
         return np.maximum(np.concatenate(out, axis=1) + self.bias, 0), places
 
     def score(self, found: Words) -> np.ndarray:
-        rows, first = word_rows(found)
-        logit = self.pooled(rows, first)[0] @ self.output + self.offset
+        hashes, first = padded(found)
+        rows = slots(hashes)
+        logit = self.pooled(np.where(self.owners[rows] == hashes, rows, PAD), first)[0] @ self.output + self.offset
         return 1 / (1 + np.exp(np.clip(self.steepness * (self.thresholds[language(rows, first)] - logit), -500, 500)))
 
 
@@ -89,16 +95,22 @@ def language(rows: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.where(hits.max(1) > 0, hits.argmax(1), len(LANGUAGES))
 
 
-def train(ids: list[np.ndarray], y: np.ndarray, epochs: int = 12, seed: int = 5) -> Network:
-    """Fit on three quarters of the texts, calibrate thresholds on the rest.
+def train(texts: list[np.ndarray], y: np.ndarray, epochs: int = 12, seed: int = 5) -> Network:
+    """Fit on three quarters of the texts (word hashes of each), calibrate thresholds on the rest.
 
     The first embedding column starts as the word's log odds between the classes, as
     far as they are certain, so that rare insults are found within few passes.
     """
     draw = np.random.default_rng(seed)
-    order = draw.permutation(len(ids))
-    cut = max(1, len(ids) // 4)
+    order = draw.permutation(len(texts))
+    cut = max(1, len(texts) // 4)
     test, fit = order[:cut], order[cut:]
+    word, uses = np.unique(np.concatenate([np.unique(texts[i]) for i in fit]), return_counts=True)
+    common = uses >= max(5, len(fit) // 500)  # words of few texts would only let the network learn these by heart
+    word = word[common][np.argsort(uses[common], kind="stable")]
+    owners = np.zeros(PAD + 1, np.uint64)
+    owners[slots(word)] = word  # the most common word of a row comes last and stays
+    ids = [np.where(owners[slots(x)] == x, slots(x), PAD) for x in texts]
     seen = np.zeros((2, PAD + 1))
     for i in fit:
         seen[y[i], np.unique(ids[i])] += 1
@@ -106,49 +118,50 @@ def train(ids: list[np.ndarray], y: np.ndarray, epochs: int = 12, seed: int = 5)
     odds = np.log((seen[1] + 0.5) / n[1]) - np.log((seen[0] + 0.5) / n[0])
     doubt = np.sqrt(1 / (seen[1] + 0.5) + 1 / (seen[0] + 0.5))
     embedding = draw.normal(0, 0.05, (PAD + 1, SIZE)).astype(np.float32)
-    embedding[:, 0] = np.sign(odds) * np.maximum(np.abs(odds) - 2 * doubt, 0)
-    embedding[PAD] = 0
+    embedding[:, 0] = 2 * np.sign(odds) * np.maximum(np.abs(odds) - 3 * doubt, 0)
+    embedding[owners == 0] = 0
     filters = [draw.normal(0, 0.1, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS]
     for f in filters:
         f[0, 0, : FILTERS // 2] += 1
     size = len(WIDTHS) * FILTERS
-    net = Network(embedding, filters, np.zeros(size, np.float32), draw.normal(0.3, 0.05, size).astype(np.float32), -1.0, np.zeros(len(LANGUAGES) + 1))
+    net = Network(owners, embedding, filters, np.zeros(size, np.float32), draw.normal(0.3, 0.05, size).astype(np.float32), -1.0, np.zeros(len(LANGUAGES) + 1))
     rates = [np.full(p.shape, 1e-6, np.float32) for p in (net.embedding, *filters, net.bias, net.output)]
     offset_rate, speed = 1e-6, 0.05
 
-    def padded(which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        gap = np.full(max(WIDTHS), PAD, np.int32)
+    def joined(which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        gap = np.full(max(WIDTHS), PAD)
         return np.concatenate([x for i in which for x in (ids[i], gap)]), np.cumsum([0, *(len(ids[i]) + len(gap) for i in which)])
 
     for _ in range(epochs):
         for which in np.array_split(draw.permutation(fit), max(1, len(fit) // 256)):
-            rows, first = padded(which)
+            rows, first = joined(which)
             hidden, places = net.pooled(rows, first, where=True)
             weight = np.where(y[which] == 1, n.sum() / n[1], n.sum() / n[0]) / 2
             gap = (y[which] - 1 / (1 + np.exp(-np.clip(hidden @ net.output + net.offset, -60, 60)))) * weight / len(which)
             back = gap[:, None] * net.output * (hidden > 0)
             steps = [np.zeros_like(net.embedding), *map(np.zeros_like, filters), back.sum(0), hidden.T @ gap]
-            rows = np.append(rows, np.full(max(WIDTHS), PAD, np.int32))
+            rows = np.append(rows, np.full(max(WIDTHS), PAD))
             for k, width in enumerate(WIDTHS):
                 part = back[:, k * FILTERS : (k + 1) * FILTERS]
                 for j in range(width):
                     row = rows[places[k] + j]
                     steps[1 + k][j] = np.einsum("df,dfe->ef", part, net.embedding[row])
                     np.add.at(steps[0], row, part[:, :, None] * filters[k][j].T)
-            steps[0][PAD] = 0
+            steps[0][owners == 0] = 0
             for p, rate, step in zip((net.embedding, *filters, net.bias, net.output), rates, steps, strict=True):
                 rate += step**2
                 p += speed * step / np.sqrt(rate)
             offset_rate += gap.sum() ** 2
             net.offset += speed * gap.sum() / np.sqrt(offset_rate)
 
-    rows, first = padded(test)
-    logit, tongue = net.pooled(rows, first)[0] @ net.output + net.offset, language(rows, first)
-    common = _threshold(logit, y[test])
+    rows, first = joined(test)
+    logit = net.pooled(rows, first)[0] @ net.output + net.offset
+    tongue = np.concatenate([language(slots(np.append(texts[i], np.uint64(0))), np.array([0, len(texts[i]) + 1])) for i in test])
+    overall = _threshold(logit, y[test])
     for k in range(len(LANGUAGES) + 1):
         own = tongue == k
         enough = min((y[test][own] == 1).sum(), (y[test][own] == 0).sum()) >= 10
-        net.thresholds[k] = _threshold(logit[own], y[test][own]) if enough else common
+        net.thresholds[k] = _threshold(logit[own], y[test][own]) if enough else overall
     return net
 
 
@@ -180,14 +193,14 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out: int | None = N
         labels = labels.where(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 != held_out)
 
     def sampled(block: pa.RecordBatch) -> pa.RecordBatch:
-        rows, first = word_rows(words(block.column("text"), lower=True, gaps=NOT_ALNUM))
-        packed = [rows[a : b - max(WIDTHS)].tobytes() for a, b in zip(first, first[1:], strict=False)]
+        found = words(block.column("text"), lower=True, gaps=NOT_ALNUM)
+        packed = [found.hash[a:b].tobytes() for a, b in zip(found.first, found.first[1:], strict=False)]
         return pa.RecordBatch.from_arrays([block.column("label"), pa.array(packed, pa.binary())], ["label", "words"])
 
     known = [labelled(docs, labels.where(F.col("toxic") == k), "toxic", SAMPLE // 2) for k in (0, 1)]
     rows = by_block(known[0].union(known[1]).select("text", "label"), sampled, "label int, words binary").collect()
     y = np.array([r[0] for r in rows], int)
-    net = train([np.frombuffer(r[1], np.int32) for r in rows], y) if len(set(y.tolist())) == 2 else None
+    net = train([np.frombuffer(r[1], np.uint64) for r in rows], y) if len(set(y.tolist())) == 2 else None
     sent = docs.sparkSession.sparkContext.broadcast(net)
 
     def score(block: pa.RecordBatch) -> pa.RecordBatch:
