@@ -19,7 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellarlab.llm.sketch import maybe_repeated, repeated_values
@@ -29,9 +29,9 @@ from cellarlab.llm.words import blocks, by_block, runs, words
 #: Values that a sketch retains, and how far below the threshold an estimate from them may lie.
 SKETCH = 32
 SLACK = 0.3
-#: Members of a list that are compared each with each; longer lists go by leaders.
-SHORT = 24
-_FILTER_BITS = 26
+#: Members of a list that are compared each with each; longer lists go by so many central members.
+SHORT, LEADERS = 24, 16
+_FILTER_BITS = 24
 
 
 def _sets(block: pa.RecordBatch, shingle: int) -> Iterator[np.ndarray]:
@@ -115,7 +115,7 @@ def components(links: DataFrame) -> DataFrame:
     edges = settled(links.select("a", "b").union(links.select("b", "a")).distinct())
     labels = settled(edges.groupBy(F.col("a").alias("id")).agg(F.least(F.first("a"), F.min("b")).alias("component")))
     while True:
-        near = settled(edges.join(labels.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.min("component").alias("near")))
+        near = edges.join(labels.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.min("component").alias("near"))
         moved = labels.join(near, "id").select("id", F.col("component").alias("was"), F.least("component", "near").alias("now"))
         target = labels.select(F.col("id").alias("now"), F.col("component").alias("next"))
         step = settled(moved.join(target, "now", "left").select("id", "was", F.least("now", "next").alias("component")))
@@ -143,7 +143,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8, k
     firsts = classes.select(F.col("first").alias("id"), "n", "low")
 
     # a value that one sketch alone retains lists nobody; a count-min sketch drops most of these unshuffled
-    sketch = repeated_values(firsts, lambda batch: np.asarray(batch.column("low").flatten()).view(np.uint64), text=None)
+    sketch = repeated_values(firsts, lambda batch: np.asarray(batch.column("low").flatten()).view(np.uint64), bits=24, text=None)
 
     def retained(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,26 +171,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8, k
     links = settled(_links(pairs, firsts, sets, threshold, best=True))
     groups = components(links)
 
-    # then members of one list that are still apart: in short lists each with each, in long ones with the
-    # most central member that has no group yet, until such a round links nobody
-    while True:
-        placed = settled(lists.join(groups, "id", "left").select("value", "id", "n", "weight", F.coalesce("component", "id").alias("group")))
-        loose = F.when(F.col("group") == F.col("id"), F.struct("weight", "id"))
-        state = placed.groupBy("value").agg(
-            F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size"),
-            F.max_by(F.struct(F.col("id").alias("a"), F.col("n").alias("m"), F.col("group").alias("other")), loose).alias("lead"),
-        )
-        state = settled(state.where("low < high").select("value", "size", "lead"))
-        short = placed.join(state.where(F.col("size") <= SHORT).select("value"), "value")
-        other = short.select("value", F.col("id").alias("a"), F.col("n").alias("m"), F.col("group").alias("other"))
-        pairs = short.join(other, "value").where((F.col("group") < F.col("other")) & alike).select("a", F.col("id").alias("b"))
-        long = placed.join(state.where((F.col("size") > SHORT) & F.col("lead.a").isNotNull()).select("value", "lead.*"), "value")
-        pairs = pairs.union(long.where((F.col("group") != F.col("other")) & alike).select("a", F.col("id").alias("b"))).distinct()
-        more = settled(_links(pairs, firsts, sets, threshold, best=False))
-        if more.isEmpty():
-            break
-        links = links.union(more)
-        groups = components(links)
+    # then members of one list that are still apart: in short lists each with each, in long ones all with
+    # the most central ones that have no group yet
+    placed = settled(lists.join(groups, "id", "left").select("value", "id", "n", "weight", F.coalesce("component", "id").alias("group")))
+    state = placed.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size")).where("low < high")
+    apart = settled(placed.join(settled(state.select("value", "size")), "value"))
+    rank = F.row_number().over(Window.partitionBy("value").orderBy(F.desc("weight"), "id"))
+    central = apart.where((F.col("size") > SHORT) & (F.col("group") == F.col("id"))).withColumn("rank", rank).where(F.col("rank") <= LEADERS).drop("rank")
+    other = settled(apart.where(F.col("size") <= SHORT).union(central)).select("value", F.col("id").alias("a"), F.col("n").alias("m"), F.col("group").alias("other"))
+    apart_yet = F.when(F.col("size") <= SHORT, F.col("group") < F.col("other")).otherwise(F.col("group") != F.col("other"))
+    pairs = apart.join(other, "value").where(apart_yet & alike).select("a", F.col("id").alias("b")).distinct()
+    more = settled(_links(pairs, firsts, sets, threshold, best=False))
+    if not more.isEmpty():
+        groups = components(links.union(more))
 
     copies = classes.where("copies > 1").select("print", "first")
     out = sketches.join(copies, "print", "left").withColumn("first", F.coalesce("first", "id"))
