@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellarlab.plans.jobs import _store, champion_model, first_model
 from cellarlab.schema import MEASUREMENTS
 from cellarlab.session import workspace
-from cellarlab.sources.tables import read_table
+from cellarlab.sources.tables import read_table, stream_source
 from cellarlab.streaming.ingest import ingest_until_done
 from cellarlab.streaming.scoring import current_predictions, start_scoring
 
@@ -15,7 +15,8 @@ from cellarlab.streaming.scoring import current_predictions, start_scoring
 def stream_csv_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Ingest the lab export lines as a stream and return every parsed row."""
     root = root or workspace(spark, "stream_csv_ingest", fresh=True)
-    rows = ingest_until_done(spark, tables_dir, root, file_glob="raw_lines.parquet")
+    folder, files = stream_source(spark, tables_dir, "raw_lines")
+    rows = ingest_until_done(spark, folder, root, file_glob=files)
     return rows.select("file_name", "line_no", "wine_type", *MEASUREMENTS, "quality")
 
 
@@ -30,6 +31,7 @@ def stream_score_samples(
         raise LookupError("no model holds the Champion alias")
     model, inputs = champion_model(spark, tables_dir, store, model_name)
     schema = read_table(spark, tables_dir, "wine_samples").schema
-    q = start_scoring(spark, tables_dir, model, inputs, root + "/stream", file_glob="wine_samples.parquet", schema=schema)
+    folder, files = stream_source(spark, tables_dir, "wine_samples")
+    q = start_scoring(spark, folder, model, inputs, root + "/stream", file_glob=files, schema=schema)
     q.awaitTermination()
     return current_predictions(spark, root + "/stream")

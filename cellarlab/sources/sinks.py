@@ -21,8 +21,16 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a table; first finishes a replacement that was stopped between its two renames."""
     fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
+    if fs.exists(hpath):
+        return True
+    for old in fs.globStatus(_fs(spark, f"{path}.retired-*")[1]) or []:
+        staged = f"{path}.staging-{old.getPath().getName().rpartition('-')[2]}"
+        if fs.exists(_fs(spark, staged)[1]):
+            _rename(spark, staged, path)
+            return True
+    return False
 
 
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
@@ -48,8 +56,8 @@ def replace_table(
 
     ``df`` may read the table it replaces: the new version is fully written
     to a staging directory before the old one is moved aside. The swap is
-    two renames and not atomic across them; a failure between them leaves
-    the new table under its staging name and the old one intact.
+    two renames; after a stop between them, the next look at the table
+    (:func:`path_exists`) finishes the swap.
     """
     spark = df.sparkSession
     token = uuid.uuid4().hex

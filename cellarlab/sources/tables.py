@@ -17,6 +17,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 
+def stream_source(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern with which a stream reads table ``name``, stored as one file or as a folder of part files."""
+    table = os.path.join(base_dir, f"{name}.parquet")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (table, "*.parquet") if files.getFileStatus(path).isDirectory() else (base_dir, f"{name}.parquet")
+
+
 def distinct_by_key(df: DataFrame, key: str | Sequence[str], cols: Sequence[str] | None = None) -> DataFrame:
     """One row per key of a table whose rows sharing a key are identical copies.
 

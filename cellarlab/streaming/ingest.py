@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from cellarlab.schema import PARSED_EXPORT_SCHEMA
 from cellarlab.sources import lab_export
+from cellarlab.sources.sinks import read_path
 
 RAW_LINES_SCHEMA = T.StructType(
     [
@@ -66,8 +67,12 @@ def start_ingest(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        _write_batch(lab_export.csv_scan(batch), parsed_path, batch_id)
-        _write_batch(lab_export.bad_csv_lines(batch), quarantine_path, batch_id)
+        # an export's lines may lie in several files, its header in another one than the batch's
+        landed = spark.read.schema(RAW_LINES_SCHEMA).option("pathGlobFilter", file_glob).parquet(source_dir)
+        headers = landed.where("line_no = 1").join(batch.select("file_name").distinct(), "file_name", "left_semi").persist()
+        _write_batch(lab_export.csv_scan(batch, headers), parsed_path, batch_id)
+        _write_batch(lab_export.bad_csv_lines(batch, headers), quarantine_path, batch_id)
+        headers.unpersist()
         batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(handle).option(
@@ -79,20 +84,11 @@ def start_ingest(
 
 def ingested_rows(spark: SparkSession, root: str) -> DataFrame:
     """Everything ingested so far, in the batch scan's columns."""
-    path = posixpath.join(root, "parsed")
-    cols = PARSED_EXPORT_SCHEMA.fieldNames()
-    try:
-        return spark.read.parquet(path).select(*cols)
-    except Exception:  # nothing ingested yet
-        return spark.createDataFrame([], PARSED_EXPORT_SCHEMA)
+    return read_path(spark, posixpath.join(root, "parsed"), PARSED_EXPORT_SCHEMA).select(*PARSED_EXPORT_SCHEMA.fieldNames())
 
 
 def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
-    path = posixpath.join(root, "quarantine")
-    try:
-        return spark.read.parquet(path).select(*QUARANTINE_SCHEMA.fieldNames())
-    except Exception:
-        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    return read_path(spark, posixpath.join(root, "quarantine"), QUARANTINE_SCHEMA).select(*QUARANTINE_SCHEMA.fieldNames())
 
 
 def ingest_until_done(spark: SparkSession, source_dir: str, root: str, file_glob: str = "*.parquet") -> DataFrame:

@@ -2,6 +2,10 @@
 
 import os
 
+import pytest
+
+from cellarlab.plans.streams import stream_csv_ingest
+from cellarlab.sources import sinks
 from cellarlab.sources.lab_export import csv_scan
 from cellarlab.streaming.ingest import ingest_until_done
 
@@ -22,3 +26,32 @@ def test_ingest_in_pieces_equals_batch(spark, data_root, scratch):
     want = sorted(csv_scan(raw).collect())
     assert sorted(got.collect()) == want
     assert sorted(again.collect()) == want
+
+
+def test_ingest_reads_a_table_of_part_files(spark, data_root, scratch):
+    """Lines of one export lie in several files, mostly not with its header."""
+    raw = spark.read.parquet(f"{data_root}/sf0.001/raw_lines.parquet")
+    raw.repartition(3).write.parquet(f"{scratch}/tables/raw_lines.parquet")
+    got = stream_csv_ingest(spark, f"{scratch}/tables", root=f"{scratch}/state")
+    want = csv_scan(raw).select(*got.columns)
+    assert want.count() > 0
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_stopped_replacement_is_finished(spark, scratch, monkeypatch):
+    path = f"{scratch}/table"
+    sinks.replace_table(spark.range(5), path)
+    rename, calls = sinks._rename, []
+
+    def stopped(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise KeyboardInterrupt
+        rename(*args)
+
+    monkeypatch.setattr(sinks, "_rename", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        sinks.replace_table(spark.range(7), path)
+    monkeypatch.setattr(sinks, "_rename", rename)
+    assert sinks.path_exists(spark, path)
+    assert spark.read.parquet(path).count() == 7
