@@ -246,9 +246,9 @@ def comparison_target(registry: DataFrame) -> DataFrame:
     )
 
 
-def raise_on_missing_targets(targets: DataFrame, limit: int = 20) -> None:
+def raise_on_missing_targets(targets: DataFrame) -> None:
     """Raise :class:`MissingTargetError` naming the models that have no comparison target."""
-    missing = [r.model_name for r in targets.where(F.col("target_version").isNull()).select("model_name").limit(limit).collect()]
+    missing = [r.model_name for r in targets.where(F.col("target_version").isNull()).select("model_name").collect()]
     if missing:
         raise MissingTargetError(f"no Champion and no baseline for: {', '.join(sorted(missing))}")
 

@@ -249,13 +249,17 @@ def train_challenger_job(
 
 
 def validate_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Validate PENDING versions; record the status and move Challenger to PASSED versions only."""
+    """Validate PENDING versions; record the status and move Challenger to each model's newest PASSED version."""
     root = root or workspace(spark, "validate_job", fresh=True)
     store = _store(spark, tables_dir, root)
     res = lifecycle.validate_candidates(store.registry(), store.runs(), store.run_scores(), _samples(spark, tables_dir))
     rows = res.collect()
     events = [(r.model_name, r.version, "tag", "model_validation_status", r.status) for r in rows]
-    events += [(r.model_name, r.version, "alias", "Challenger", None) for r in rows if r.status == "PASSED"]
+    newest: dict[str, int] = {}
+    for r in rows:
+        if r.status == "PASSED":
+            newest[r.model_name] = max(r.version, newest.get(r.model_name, 0))
+    events += [(name, version, "alias", "Challenger", None) for name, version in newest.items()]
     store.append_events(events)
     return spark.createDataFrame(rows, res.schema)
 

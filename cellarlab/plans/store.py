@@ -20,6 +20,7 @@ import datetime as dt
 import hashlib
 import posixpath
 import threading
+import uuid
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from cellarlab.operators.history import alias_holders, distinct_runs
 from cellarlab.schema import REGISTRY_SCHEMA, RUNS_SCHEMA
-from cellarlab.sources.sinks import append_rows, path_exists, read_path
+from cellarlab.sources.sinks import _rename, append_rows, path_exists, read_path
 
 
 def derived_run_id(*parts: object) -> str:
@@ -88,8 +89,13 @@ class LifecycleStore:
         return posixpath.join(self.models_path, model_name, run_id, "model")
 
     def save_model(self, model: PipelineModel, model_name: str, run_id: str) -> str:
+        """Store a fitted model. It appears under its path only when complete, so a stop leaves none that can't be loaded."""
         path = self.model_path(model_name, run_id)
-        model.write().overwrite().save(path)
+        token = uuid.uuid4().hex
+        model.write().save(f"{path}.staging-{token}")
+        if path_exists(self.spark, path):
+            _rename(self.spark, path, f"{path}.retired-{token}")
+        _rename(self.spark, f"{path}.staging-{token}", path)
         return path
 
     def load_model(self, path: str) -> PipelineModel:
