@@ -2,23 +2,26 @@
 
 Every job reads the given tables from ``tables_dir`` and writes only under
 its store folder ``root`` (tables, models, run and registry appends). Jobs
-are safe to stop and start again with the same ``root``: run ids are
-derived from the job's inputs and registry appends skip events that are
-already in effect.
+are safe to stop and start again with the same ``root``: registry appends
+skip events that are already in effect. Every call of a training job is a new
+request and gives a new version; to go on with a stopped one, name its
+``request`` again.
 """
 
 from __future__ import annotations
 
 import logging
 import posixpath
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cellarlab.functions import any_missing, is_red_flag
 from cellarlab.operators import history, lifecycle, prepare, profile, split
+from cellarlab.operators.boosting import BoostedModel
 from cellarlab.operators.metrics import exact_auc
 from cellarlab.operators.scoring import score_table, signature_inputs, signature_report
 from cellarlab.operators.training import (
@@ -98,8 +101,12 @@ def first_model(store: LifecycleStore, with_alias: str | None = None) -> str | N
 
 def _log_forest(store: LifecycleStore, fit: FittedForest, model_name: str, run_name: str) -> str:
     path = store.model_path(model_name, fit.run_id)
-    if not store.has_model(path):
-        store.save_model(fit.model, model_name, fit.run_id)
+    if store.find_run(fit.run_id) is not None:
+        return path
+    store.save_model(fit.model, model_name, fit.run_id)
+    # Held-out scores of the run, the input of validation and comparison.
+    store.log_scores(fit.run_id, fit.data.where(F.col("split") == "test"))
+    # The run row comes last: where it exists, the model and scores do too.
     store.log_run(
         fit.run_id,
         model_name,
@@ -110,11 +117,18 @@ def _log_forest(store: LifecycleStore, fit: FittedForest, model_name: str, run_n
         model_path=path,
         signature=signature_json(),
     )
-    # Held-out scores of the run, the input of validation and comparison.
-    store.log_scores(fit.run_id, fit.data.where(F.col("split") == "test"))
     return path
 
 
+def _forest_run(store: LifecycleStore, samples: DataFrame, model_name: str, run_name: str, request: str | None) -> Row:
+    """The logged run of a training request; fits a forest unless the request already has one."""
+    key = f"{model_name}:{run_name}:{request or uuid.uuid4().hex}"
+    run_id = derived_run_id("forest", key, SEED)
+    if store.find_run(run_id) is None:
+        _log_forest(store, fit_and_score_forest(samples, key), model_name, run_name)
+    return store.find_run(run_id)
+
+
 # ------------------------------------------------------------ model reports
 
 
@@ -180,22 +194,24 @@ def signature_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ registration jobs
 
 
-def publish_model(spark: SparkSession, tables_dir: str, root: str | None = None, model_name: str | None = None) -> DataFrame:
+def publish_model(
+    spark: SparkSession, tables_dir: str, root: str | None = None, model_name: str | None = None, request: str | None = None
+) -> DataFrame:
     """Fit the forest, store it with its signature, log the run and register the next version."""
     root = root or workspace(spark, "publish_model", fresh=True)
     store = _store(spark, tables_dir, root)
     model_name = model_name or first_model(store) or "wine_quality"
-    base = store.base_max_version(model_name)
-    fit = fit_and_score_forest(_samples(spark, tables_dir), f"{model_name}:publish:{base}")
-    path = _log_forest(store, fit, model_name, "challenger")
-    version = store.register_version(model_name, fit.run_id, {})
+    run = _forest_run(store, _samples(spark, tables_dir), model_name, "published", request)
+    version = store.register_version(model_name, run.run_id, {})
     return spark.createDataFrame(
-        [(model_name, version, fit.run_id, fit.val_auc, path)],
+        [(model_name, version, run.run_id, run.metrics.get("auc"), run.model_path)],
         "model_name string, version int, run_id string, val_auc double, model_path string",
     )
 
 
-def train_baseline_job(spark: SparkSession, tables_dir: str, root: str | None = None, model_name: str | None = None) -> DataFrame:
+def train_baseline_job(
+    spark: SparkSession, tables_dir: str, root: str | None = None, model_name: str | None = None, request: str | None = None
+) -> DataFrame:
     """Train and register a baseline forest unless the model already has a Champion."""
     root = root or workspace(spark, "train_baseline_job", fresh=True)
     schema = "model_name string, version int, run_id string, val_auc double"
@@ -203,11 +219,9 @@ def train_baseline_job(spark: SparkSession, tables_dir: str, root: str | None =
     model_name = model_name or "wine_quality"
     if store.alias_holder(model_name, "Champion") is not None:
         return spark.createDataFrame([], schema)
-    base = store.base_max_version(model_name)
-    fit = fit_and_score_forest(_samples(spark, tables_dir), f"{model_name}:baseline:{base}")
-    _log_forest(store, fit, model_name, "baseline")
-    version = store.register_version(model_name, fit.run_id, {"baseline": "true"})
-    return spark.createDataFrame([(model_name, version, fit.run_id, fit.val_auc)], schema)
+    run = _forest_run(store, _samples(spark, tables_dir), model_name, "baseline", request)
+    version = store.register_version(model_name, run.run_id, {"baseline": "true"})
+    return spark.createDataFrame([(model_name, version, run.run_id, run.metrics.get("auc"))], schema)
 
 
 def train_challenger_job(
@@ -217,6 +231,7 @@ def train_challenger_job(
     model_name: str | None = None,
     trainer: str = "forest",
     sweep_options: dict | None = None,
+    request: str | None = None,
 ) -> DataFrame:
     """Always train a candidate and register it as a new version awaiting validation.
 
@@ -227,17 +242,16 @@ def train_challenger_job(
     schema = "model_name string, version int, run_id string, val_auc double"
     store = _store(spark, tables_dir, root)
     model_name = model_name or first_model(store) or "wine_quality"
-    base = store.base_max_version(model_name)
     if trainer == "forest":
-        fit = fit_and_score_forest(_samples(spark, tables_dir), f"{model_name}:challenger:{base}")
-        _log_forest(store, fit, model_name, "challenger")
-        run_id, val_auc = fit.run_id, fit.val_auc
+        run = _forest_run(store, _samples(spark, tables_dir), model_name, "challenger", request)
+        run_id, val_auc = run.run_id, run.metrics.get("auc")
     elif trainer == "sweep":
         from cellarlab.plans.tuning import run_sweep
 
-        result = run_sweep(
-            spark, tables_dir, store, model_name, f"{model_name}:challenger_sweep:{base}", **(sweep_options or {})
-        )
+        key = f"{model_name}:challenger_sweep:{request or uuid.uuid4().hex}"
+        result = run_sweep(spark, tables_dir, store, model_name, key, **(sweep_options or {}))
+        if result.best_run_id is None:
+            raise RuntimeError("no trial produced a validation AUC")
         run_id, val_auc = result.best_run_id, result.best_auc
     else:
         raise ValueError(f"unknown trainer {trainer!r}; use 'forest' or 'sweep'")
@@ -347,7 +361,7 @@ def prepare_dataset(spark: SparkSession, tables_dir: str, root: str | None = Non
 # ------------------------------------------------------------ scoring
 
 
-def champion_model(spark: SparkSession, tables_dir: str, store: LifecycleStore, model_name: str) -> tuple[PipelineModel, list[str]]:
+def champion_model(spark: SparkSession, tables_dir: str, store: LifecycleStore, model_name: str) -> tuple[PipelineModel | BoostedModel, list[str]]:
     """The Champion's stored model and inputs; a Champion without a loadable model is refitted."""
     version = store.alias_holder(model_name, "Champion")
     if version is None:
@@ -397,6 +411,7 @@ def lifecycle_end_to_end(
     root: str | None = None,
     model_name: str = "wine_quality_lifecycle",
     trainer: str = "forest",
+    sweep_options: dict | None = None,
 ) -> DataFrame:
     """The whole flow in one sequence, on one store: one row per step with its outcome.
 
@@ -413,7 +428,7 @@ def lifecycle_end_to_end(
     steps.append(("profile", "separated features", float(sep)))
     base = train_baseline_job(spark, tables_dir, root, model_name).collect()
     steps.append(("train_baseline", "val_auc", base[0].val_auc if base else None))
-    ch = train_challenger_job(spark, tables_dir, root, model_name, trainer).first()
+    ch = train_challenger_job(spark, tables_dir, root, model_name, trainer, sweep_options).first()
     steps.append(("train_challenger", f"version {ch.version}", ch.val_auc))
     val = [r for r in validate_job(spark, tables_dir, root).collect() if r.model_name == model_name]
     steps.append(("validate", ",".join(f"v{r.version}:{r.status}" for r in val), None))

@@ -10,8 +10,8 @@ registry event twice:
 * a version, tag or alias event is appended only if it would change the
   current value of its ``(model, version, key)`` (or the alias holder).
 
-Run ids of jobs are derived from the job's inputs, so a restarted job finds
-its own earlier run instead of creating a new one.
+Run ids of training jobs are derived from a request id. A job restarted with
+its request id finds its own earlier run instead of creating a new one.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from cellarlab.operators.boosting import BoostedModel
 from cellarlab.operators.history import alias_holders, distinct_runs
 from cellarlab.schema import REGISTRY_SCHEMA, RUNS_SCHEMA
 from cellarlab.sources.sinks import _rename, append_rows, path_exists, read_path
@@ -98,11 +99,19 @@ class LifecycleStore:
         _rename(self.spark, f"{path}.staging-{token}", path)
         return path
 
-    def load_model(self, path: str) -> PipelineModel:
-        return PipelineModel.load(path)
+    def save_boosted(self, model: BoostedModel, path: str) -> None:
+        """Store a boosted model as JSON text."""
+        self.spark.createDataFrame([(model.to_json(),)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+    def load_model(self, path: str) -> PipelineModel | BoostedModel:
+        """The model stored at ``path``, of whichever kind it is."""
+        if path_exists(self.spark, posixpath.join(path, "metadata")):
+            return PipelineModel.load(path)
+        return BoostedModel.from_json(self.spark.read.text(path, wholetext=True).first().value)
 
     def has_model(self, path: str) -> bool:
-        return path_exists(self.spark, posixpath.join(path, "metadata"))
+        """Whether a complete model lies at ``path``: a forest's metadata or a boosted model's end marker."""
+        return any(path_exists(self.spark, posixpath.join(path, part)) for part in ("metadata", "_SUCCESS"))
 
     # ----------------------------------------------------------- runs
 
@@ -153,13 +162,6 @@ class LifecycleStore:
 
     # ----------------------------------------------------------- registry
 
-    def base_max_version(self, model_name: str) -> int:
-        """Highest version of the model in the given history alone (a stable job identity)."""
-        if self.base_registry is None:
-            return 0
-        r = self.base_registry.where(F.col("model_name") == model_name).agg(F.max("version")).first()[0]
-        return int(r or 0)
-
     def max_version(self, model_name: str) -> int:
         r = self.registry().where(F.col("model_name") == model_name).agg(F.max("version")).first()[0]
         return int(r or 0)

@@ -74,10 +74,29 @@ def test_sweep_challenger_registers_best_trial(spark, data_root, tmp_path):
     root = str(tmp_path)
     # A tiny budget keeps the test short; the job's defaults are 96 trials, 1,000 rounds, patience 50.
     opts = {"n_trials": 2, "parallelism": 2, "max_rounds": 3, "patience": 1}
-    row = jobs.train_challenger_job(spark, d, root, "wine_quality_classifier_000", "sweep", opts).first()
-    again = jobs.train_challenger_job(spark, d, root, "wine_quality_classifier_000", "sweep", opts).first()
+    name = "wine_quality_classifier_000"
+    row = jobs.train_challenger_job(spark, d, root, name, "sweep", opts, request="one").first()
+    again = jobs.train_challenger_job(spark, d, root, name, "sweep", opts, request="one").first()
     assert row.version == again.version == 7 and row.run_id == again.run_id
     runs = _store(spark, d, root).own_runs()
     assert runs.where(F.col("run_name") == "trial").count() == 2
     assert runs.where(F.col("run_name") == "boosted_sweep").count() == 1
     assert row.val_auc is not None and 0.5 < row.val_auc <= 1.0
+
+    # The winner passes validation, and as Champion it scores with its own trees.
+    status = {(r.model_name, r.version): r.status for r in jobs.validate_job(spark, d, root).collect()}
+    assert status[(name, 7)] == "PASSED"
+    store = _store(spark, d, root)
+    store.append_events([(name, 7, "alias", "Champion", None)])
+    scored = jobs.batch_inference_job(spark, d, root, name)
+    held = store.run_scores().where(F.col("run_id") == row.run_id).join(scored, "sample_id")
+    assert held.count() > 0
+    assert held.where(F.abs(F.col("score") - F.col("prediction")) > 1e-12).count() == 0
+
+
+def test_every_request_registers_a_version(spark, data_root, tmp_path):
+    d, root, name = f"{data_root}/sf0.001", str(tmp_path), "requests"
+    first, restarted, second = (jobs.train_challenger_job(spark, d, root, name, request=r).first() for r in ("a", "a", None))
+    assert (first.version, restarted.version, second.version) == (1, 1, 2)
+    assert first.run_id == restarted.run_id != second.run_id
+    assert first.val_auc == restarted.val_auc
