@@ -19,7 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarlab.llm.sketch import maybe_repeated, repeated_values
@@ -29,8 +29,8 @@ from cellarlab.llm.words import blocks, by_block, runs, words
 #: Values that a sketch retains, and how far below the threshold an estimate from them may lie.
 SKETCH = 32
 SLACK = 0.3
-#: Members of a list that are compared each with each; longer lists go by so many central members.
-SHORT, LEADERS = 24, 16
+#: Members of a list that are compared each with each; those of longer lists meet over shared edits.
+SHORT = 24
 _FILTER_BITS = 24
 
 
@@ -106,6 +106,47 @@ def _links(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, threshold: fl
     return full.select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")
 
 
+def _by_edits(apart: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of list members from different groups that may be similar, found without pairing whole lists.
+
+    An edit is a shingle that only one of a member and its list's leader has. With
+    r = (1 - threshold) / (1 + threshold), two sets of sizes n and m are similar if they
+    differ in at most r * (n + m) shingles. So a member with e edits that isn't similar
+    to the leader (size l) shares at least (e - r * (n + l)) / (1 + r) edits with
+    whatever it is similar to, and one that is similar to the leader shares over
+    e * (1 - r) / 2 with any similar member that isn't. Both are above 0: such pairs
+    meet in a common edit among the first few of each. No similar pair is lost, but
+    those of which both are similar to the leader, which that joins already.
+    """
+    r, percent = (1 - threshold) / (1 + threshold), round(100 * threshold)
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near, first = [], []
+            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
+                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                # what the leader lacks comes first, as few others have it
+                edits = np.concatenate([np.setdiff1d(x, y, assume_unique=True), np.setdiff1d(y, x, assume_unique=True)])
+                same = (len(x) + len(y) - len(edits)) // 2
+                near.append(100 * same >= percent * (same + len(edits)))
+                shared = len(edits) * (1 - r) / 2 if near[-1] else (len(edits) - r * (len(x) + len(y))) / (1 + r)
+                first.append(edits[: max(len(edits) - max(int(np.ceil(shared - 1e-6)), 1) + 1, 0)].astype(np.int64))
+            at = np.cumsum([0, *map(len, first)]).astype(np.int32)
+            flat = np.concatenate(first) if first else np.zeros(0, np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.select(["lead", "id", "n", "group"]).columns, pa.array(near, pa.bool_()), pa.ListArray.from_arrays(pa.array(at), pa.array(flat))], ["lead", "id", "n", "group", "near", "edits"])
+
+    leaders = apart.groupBy("value").agg(F.max_by("id", F.struct("weight", "id")).alias("lead"))
+    members = settled(apart.join(leaders, "value").select("lead", "id", "n", "group").distinct())
+    both = members.join(sets.select("id", F.col("members").alias("x")), "id").join(sets.select(F.col("id").alias("lead"), F.col("members").alias("y")), "lead")
+    edited = settled(both.select("lead", "id", "n", "group", "x", "y").mapInArrow(compare, "lead long, id long, n long, group long, near boolean, edits array<long>"))
+    to_leader = edited.where("near and id != lead").select(F.col("lead").alias("a"), F.col("id").alias("b"))
+    met = edited.select("lead", "id", "n", "group", "near", F.explode("edits").alias("edit"))
+    far = met.where("not near").select("lead", "edit", F.col("id").alias("a"), F.col("n").alias("m"), F.col("group").alias("other"))
+    alike = (F.col("n") >= F.col("m") * threshold) & (F.col("m") >= F.col("n") * threshold)
+    pairs = met.join(far, ["lead", "edit"]).where((F.col("group") != F.col("other")) & (F.col("near") | (F.col("id") < F.col("a"))) & alike)
+    return to_leader.union(pairs.select("a", F.col("id").alias("b")))
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of links (a, b): each linked ``id`` with the smallest id it can reach (``component``).
 
@@ -171,16 +212,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8, k
     links = settled(_links(pairs, firsts, sets, threshold, best=True))
     groups = components(links)
 
-    # then members of one list that are still apart: in short lists each with each, in long ones all with
-    # the most central ones that have no group yet
+    # then members of one list that are still apart: in short lists each with each, in long ones those that
+    # share an edit
     placed = settled(lists.join(groups, "id", "left").select("value", "id", "n", "weight", F.coalesce("component", "id").alias("group")))
     state = placed.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size")).where("low < high")
     apart = settled(placed.join(settled(state.select("value", "size")), "value"))
-    rank = F.row_number().over(Window.partitionBy("value").orderBy(F.desc("weight"), "id"))
-    central = apart.where((F.col("size") > SHORT) & (F.col("group") == F.col("id"))).withColumn("rank", rank).where(F.col("rank") <= LEADERS).drop("rank")
-    other = settled(apart.where(F.col("size") <= SHORT).union(central)).select("value", F.col("id").alias("a"), F.col("n").alias("m"), F.col("group").alias("other"))
-    apart_yet = F.when(F.col("size") <= SHORT, F.col("group") < F.col("other")).otherwise(F.col("group") != F.col("other"))
-    pairs = apart.join(other, "value").where(apart_yet & alike).select("a", F.col("id").alias("b")).distinct()
+    short = apart.where(F.col("size") <= SHORT)
+    other = short.select("value", F.col("id").alias("a"), F.col("n").alias("m"), F.col("group").alias("other"))
+    pairs = short.join(other, "value").where((F.col("group") < F.col("other")) & alike).select("a", F.col("id").alias("b"))
+    pairs = pairs.union(_by_edits(apart.where(F.col("size") > SHORT), sets, threshold)).distinct()
     more = settled(_links(pairs, firsts, sets, threshold, best=False))
     if not more.isEmpty():
         groups = components(links.union(more))
