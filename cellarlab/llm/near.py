@@ -15,6 +15,7 @@ work in proportion to the input:
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -111,39 +112,50 @@ def _by_edits(apart: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
     An edit is a shingle that only one of a member and its list's leader has. With
     r = (1 - threshold) / (1 + threshold), two sets of sizes n and m are similar if they
-    differ in at most r * (n + m) shingles. So a member with e edits that isn't similar
-    to the leader (size l) shares at least (e - r * (n + l)) / (1 + r) edits with
-    whatever it is similar to, and one that is similar to the leader shares over
-    e * (1 - r) / 2 with any similar member that isn't. Both are above 0: such pairs
-    meet in a common edit among the first few of each. No similar pair is lost, but
-    those of which both are similar to the leader, which that joins already.
+    differ in at most r * (n + m) shingles. So with a leader of size l, a member with e
+    edits shares some of them with each member that it is similar to:
+
+    * with any far from the leader (not similar to it), over (e - r * (n - l)) / 2;
+    * if it is far itself, with any near the leader, at least (e - r * (n + l)) / (1 + r).
+
+    All are above 0, so these pairs meet in a common edit among the rarest few of each.
+    Two near ones need no link, as the leader joins them already.
     """
     r, percent = (1 - threshold) / (1 + threshold), round(100 * threshold)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near, first = [], []
+            near, edits, early, late = [], [], [], []
             for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                # what the leader lacks comes first, as few others have it
-                edits = np.concatenate([np.setdiff1d(x, y, assume_unique=True), np.setdiff1d(y, x, assume_unique=True)])
-                same = (len(x) + len(y) - len(edits)) // 2
-                near.append(100 * same >= percent * (same + len(edits)))
-                shared = len(edits) * (1 - r) / 2 if near[-1] else (len(edits) - r * (len(x) + len(y))) / (1 + r)
-                first.append(edits[: max(len(edits) - max(int(np.ceil(shared - 1e-6)), 1) + 1, 0)].astype(np.int64))
-            at = np.cumsum([0, *map(len, first)]).astype(np.int32)
-            flat = np.concatenate(first) if first else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([*batch.select(["lead", "id", "n", "group"]).columns, pa.array(near, pa.bool_()), pa.ListArray.from_arrays(pa.array(at), pa.array(flat))], ["lead", "id", "n", "group", "near", "edits"])
+                edits.append(np.setxor1d(x, y, assume_unique=True).astype(np.int64))
+                e = len(edits[-1])
+                same = (len(x) + len(y) - e) // 2
+                near.append(100 * same >= percent * (same + e))
+                # how many of the rarest edits must be looked at: for far partners, and for any
+                early.append(e - math.floor((e - r * (len(x) - len(y))) / 2 + 1e-6))
+                late.append(early[-1] if near[-1] else max(early[-1], e - max(math.ceil((e - r * (len(x) + len(y))) / (1 + r) - 1e-6), 1) + 1))
+            at = np.cumsum([0, *map(len, edits)]).astype(np.int32)
+            flat = np.concatenate(edits) if edits else np.zeros(0, np.int64)
+            found = [pa.array(near, pa.bool_()), pa.array(early, pa.int32()), pa.array(late, pa.int32()), pa.ListArray.from_arrays(pa.array(at), pa.array(flat))]
+            yield pa.RecordBatch.from_arrays([*batch.select(["lead", "id", "n", "group"]).columns, *found], ["lead", "id", "n", "group", "near", "early", "late", "edits"])
 
     leaders = apart.groupBy("value").agg(F.max_by("id", F.struct("weight", "id")).alias("lead"))
     members = settled(apart.join(leaders, "value").select("lead", "id", "n", "group").distinct())
     both = members.join(sets.select("id", F.col("members").alias("x")), "id").join(sets.select(F.col("id").alias("lead"), F.col("members").alias("y")), "lead")
-    edited = settled(both.select("lead", "id", "n", "group", "x", "y").mapInArrow(compare, "lead long, id long, n long, group long, near boolean, edits array<long>"))
+    edited = settled(both.select("lead", "id", "n", "group", "x", "y").mapInArrow(compare, "lead long, id long, n long, group long, near boolean, early int, late int, edits array<long>"))
     to_leader = edited.where("near and id != lead").select(F.col("lead").alias("a"), F.col("id").alias("b"))
-    met = edited.select("lead", "id", "n", "group", "near", F.explode("edits").alias("edit"))
-    far = met.where("not near").select("lead", "edit", F.col("id").alias("a"), F.col("n").alias("m"), F.col("group").alias("other"))
+    every = edited.select("lead", "id", F.explode("edits").alias("edit"))
+    shared = every.groupBy("lead", "edit").agg(F.count("*").alias("users")).where("users > 1")
+    # an edit that one member alone has comes first in the order of rarity, and meets nobody
+    ranked = every.join(shared, ["lead", "edit"]).groupBy("lead", "id").agg(F.array_sort(F.collect_list(F.struct("users", "edit"))).alias("v"))
+    alone = F.size("edits") - F.size("v")
+    met = edited.join(ranked, ["lead", "id"]).withColumns({"early": F.col("early") - alone, "late": F.col("late") - alone}).where("late > 0")
+    met = met.select("lead", "id", "n", "group", "near", "early", F.posexplode(F.slice("v", 1, F.col("late"))).alias("at", "v"))
+    met = settled(met.select("lead", "id", "n", "group", "near", (F.col("at") < F.col("early")).alias("early"), F.col("v.edit").alias("edit")))
+    far = met.where("not near").select("lead", "edit", F.col("id").alias("a"), F.col("n").alias("m"), F.col("group").alias("other"), F.col("early").alias("both"))
     alike = (F.col("n") >= F.col("m") * threshold) & (F.col("m") >= F.col("n") * threshold)
-    pairs = met.join(far, ["lead", "edit"]).where((F.col("group") != F.col("other")) & (F.col("near") | (F.col("id") < F.col("a"))) & alike)
+    pairs = met.where("early").join(far, ["lead", "edit"]).where((F.col("group") != F.col("other")) & (F.col("near") | F.col("both") & (F.col("id") < F.col("a"))) & alike)
     return to_leader.union(pairs.select("a", F.col("id").alias("b")))
 
 
