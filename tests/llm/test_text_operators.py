@@ -240,3 +240,29 @@ def test_empty_tables(spark):
         toxicity.toxicity_scores(named, labels), rules.judge(docs, rules.line_model(named, labels)),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_long_lists_lose_no_link(spark):
+    """A family (made up here) too large for pairs, with members that only another edited copy resembles."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+
+    def edited(text, n):
+        text = list(text)
+        for at in rng.sample(range(len(text)), n):
+            text[at] = f"e{rng.random()}"
+        return text
+
+    texts = [edited(base, rng.choice([1, 2, 3])) for _ in range(60)] + [edited(base, 5) for _ in range(20)]
+    texts += [edited(t, 2) for t in texts[60:]]
+    sets = [{tuple(t[i : i + 3]) for i in range(len(t) - 2)} for t in texts]
+    want = list(range(len(texts)))
+    for _ in texts:
+        for a, x in enumerate(sets):
+            for b in range(a):
+                if want[a] != want[b] and 100 * len(x & sets[b]) >= 85 * len(x | sets[b]):
+                    want[a] = want[b] = min(want[a], want[b])
+        if all(want[w] == w for w in want):
+            break
+    found = near.near_duplicates(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"), 3, 0.85)
+    assert {r.id: r.component_id for r in found.collect()} == dict(enumerate(want))
