@@ -5,16 +5,19 @@ neighbours of one kind are a repeated slot. The wrapper of a host is an expressi
 alternatives that matches all its pages: streams are aligned one after another, what only
 one side has becomes optional, and a slot that is repeated on either side stays so. Tasks
 fold the pages that they see, then the partial wrappers of a host are folded in two
-steps, so a host with most of the pages is no bottleneck. The wrapper's slots, with the
-text that all pages put into them, then say which of them hold the article.
+steps, so a host with most of the pages is no bottleneck. Which slots hold the article is
+then decided for each page among its own slots, as layouts of a host differ: by its text
+in them and by what the host's pages usually have there.
 """
 
 from __future__ import annotations
 
 import html
 import json
+import math
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 
@@ -127,10 +130,18 @@ def aligned(one: Wrapper, other: Wrapper) -> Wrapper:
     return squashed(out)
 
 
-def article_slots(wrapper: Wrapper) -> list[str]:
-    """The slots that hold the article: those in a marked article, else those of the element with most of the text."""
+def article_slots(page: Wrapper, usual: dict[str, float] | None = None) -> list[str]:
+    """The slots of a page that hold its article: those in a marked article, else those of the element with most of the text.
+
+    ``usual`` has the characters that pages of the host mostly have in a slot. A slot weighs
+    the geometric mean of that and its text here, so neither a short article among long
+    lists nor a rare layout loses its article.
+    """
     kept = {}
-    for slot, _, _, size in wrapper:
+    sizes: dict[str, int] = {}
+    for slot, _, _, size in page:
+        sizes[slot] = sizes.get(slot, 0) + size
+    for slot, size in sizes.items():
         steps = [(step.split(".")[0], set(step.split(".")[1:])) for step in slot.split(">")]
         inside = False
         for name, told in steps:
@@ -138,14 +149,13 @@ def article_slots(wrapper: Wrapper) -> list[str]:
             if name in APART or told & APART_NAMES or (not inside and (name == "header" or told & {"header", "masthead"})):
                 break
         else:
-            kept.setdefault(inside, {}).setdefault(slot, 0)
-            kept[inside][slot] += size
+            kept.setdefault(inside, {})[slot] = math.sqrt(size * (usual or {}).get(slot, size))
     if True in kept:
         return sorted(kept[True])
     rest = kept.get(False, {})
     root, whole = "", sum(rest.values())
     while True:
-        below: dict[str, int] = {}
+        below: dict[str, float] = {}
         for slot, size in rest.items():
             if slot.startswith(root):
                 step = slot[len(root) :].split(">")
@@ -162,31 +172,42 @@ def _host(url: str | None) -> str:
 
 
 def wrappers(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
-    """One wrapper for each host (``host, wrapper`` as JSON), inferred from all its pages."""
+    """One wrapper for each host, inferred from all its pages (``host, wrapper, pages``; the last two as JSON).
+
+    ``pages`` counts the pages that have text in a slot. Pages whose address names no host
+    have nothing in common and get no wrapper.
+    """
 
-    def fold(found: dict, host: str, new: Wrapper) -> None:
-        found[host] = aligned(found[host], new) if host in found else squashed(new)
+    def fold(found: dict, host: str, new: Wrapper, seen: dict[str, int]) -> None:
+        if host in found:
+            found[host] = aligned(found[host][0], new), found[host][1]
+        else:
+            found[host] = squashed(new), Counter()
+        found[host][1].update(seen)
 
     def batch_of(found: dict, lot: int) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array([lot] * len(found), pa.int32()), pa.array([json.dumps(w) for w in found.values()], pa.string())], ["host", "lot", "wrapper"])
+        columns = [list(found), [lot] * len(found), *([json.dumps(x[k]) for x in found.values()] for k in (0, 1))]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int32(), pa.string(), pa.string()), strict=True)], ["host", "lot", "wrapper", "pages"])
 
     def infer(block: pa.RecordBatch) -> pa.RecordBatch:
-        found: dict[str, Wrapper] = {}
+        found: dict[str, tuple[Wrapper, Counter]] = {}
         for at, text in zip(block.column("url").to_pylist(), block.column("html").to_pylist(), strict=True):
-            fold(found, _host(at), stream(text or ""))
+            if host := _host(at):
+                new = stream(text or "")
+                fold(found, host, new, dict.fromkeys((s[0] for s in new), 1))
         return batch_of(found, zlib.crc32(str(block.column("url")[0]).encode()) % 64)
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, Wrapper] = {}
+        found: dict[str, tuple[Wrapper, Counter]] = {}
         for batch in batches:
-            for host, wrapper in zip(batch.column("host").to_pylist(), batch.column("wrapper").to_pylist(), strict=True):
-                fold(found, host, json.loads(wrapper))
+            for host, wrapper, seen in zip(*(batch.column(c).to_pylist() for c in ("host", "wrapper", "pages")), strict=True):
+                fold(found, host, json.loads(wrapper), json.loads(seen))
         if found:
             yield batch_of(found, 0)
 
-    schema, n = "host string, lot int, wrapper string", partitions(pages.sparkSession)
+    schema, n = "host string, lot int, wrapper string, pages string", partitions(pages.sparkSession)
     parts = by_block(pages.select(F.col(url).alias("url"), F.col(page).alias("html")), infer, schema, "html")
-    return parts.repartition(n, "host", "lot").mapInArrow(merge, schema).repartition(n, "host").mapInArrow(merge, schema).select("host", "wrapper")
+    return parts.repartition(n, "host", "lot").mapInArrow(merge, schema).repartition(n, "host").mapInArrow(merge, schema).select("host", "wrapper", "pages")
 
 
 def extract_text(pages: DataFrame, url: str = "url", page: str = "html", text: str = "text") -> DataFrame:
@@ -194,36 +215,43 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html", text: s
 
     Character references are decoded, white space within a block is one space, and blocks
     are joined in page order by an empty line. A null or empty page, or one without an
-    article, gives an empty text. Pages with a null or odd address share one wrapper. Rows
-    that repeat are extracted alike; a column named like ``text`` is replaced, and an
-    empty table gives an empty result. Pages that are cut off end where they end.
+    article, gives an empty text. Pages with a null address, or one without a host, are
+    each judged by their own text alone. Rows that repeat are extracted alike; a column
+    named like ``text`` is replaced, and an empty table gives an empty result. Pages that
+    are cut off end where they end.
     """
     keep = [c for c in pages.columns if c.lower() != text.lower()]
     mark = free(pages, "slots")
 
-    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def usual(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chosen = [json.dumps(article_slots(json.loads(w))) for w in batch.column("wrapper").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(chosen, pa.string())], ["host", mark])
-
-    chosen = settled(wrappers(pages, url, page).mapInArrow(choose, f"host string, {mark} string"))
-    size = chosen.agg(F.sum(F.length("host") + F.length(mark))).first()[0] or 0
-    small = dict(chosen.collect()) if size <= BROADCAST_BYTES else None
+            out = []
+            for wrapper, seen in zip(batch.column("wrapper").to_pylist(), batch.column("pages").to_pylist(), strict=True):
+                sizes: Counter = Counter()
+                for slot, _, _, size in json.loads(wrapper):
+                    sizes[slot] += size
+                out.append(json.dumps({slot: round(sizes[slot] / n, 1) for slot, n in json.loads(seen).items()}))
+            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(out, pa.string())], ["host", mark])
+
+    hosts = settled(wrappers(pages, url, page).mapInArrow(usual, f"host string, {mark} string"))
+    size = hosts.agg(F.sum(F.length("host") + F.length(mark))).first()[0] or 0
+    small = dict(hosts.collect()) if size <= BROADCAST_BYTES else None
     sent = pages.sparkSession.sparkContext.broadcast(small)
     frame = pages.select(*[F.col(f"`{c}`") for c in keep])
     if small is None:
         host = free(pages, "host")
-        frame = frame.withColumn(host, F.udf(lambda u: _host(u))(F.col(url))).join(chosen.withColumnRenamed("host", host), host, "left").drop(host)
+        frame = frame.withColumn(host, F.udf(lambda u: _host(u))(F.col(url))).join(hosts.withColumnRenamed("host", host), host, "left").drop(host)
 
     def extract(block: pa.RecordBatch) -> pa.RecordBatch:
-        held: dict[str, set] = {}
-        named = [sent.value[_host(u)] for u in block.column(url).to_pylist()] if sent.value is not None else block.column(mark).to_pylist()
+        held: dict[str | None, dict] = {None: {}}
+        named = [sent.value.get(_host(u)) for u in block.column(url).to_pylist()] if sent.value is not None else block.column(mark).to_pylist()
         out = []
-        for source, wanted in zip(block.column(page).to_pylist(), named, strict=True):
-            if wanted not in held:
-                held[wanted] = set(json.loads(wanted or "[]"))
-            main = held[wanted]
-            out.append("\n\n".join(b for slot, b in slots(source or "") if slot in main))
+        for source, sizes in zip(block.column(page).to_pylist(), named, strict=True):
+            if sizes not in held:
+                held[sizes] = json.loads(sizes)
+            found = list(slots(source or ""))
+            main = set(article_slots([[slot, False, False, len(b)] for slot, b in found], held[sizes]))
+            out.append("\n\n".join(b for slot, b in found if slot in main))
         return pa.RecordBatch.from_arrays([*(block.column(c) for c in keep), pa.array(out, pa.string())], [*keep, text])
 
     return by_block(frame, extract, T.StructType([pages.schema[c] for c in keep]).add(text, "string"), page)

@@ -192,6 +192,19 @@ def test_pages_of_a_host_share_a_wrapper(spark, monkeypatch):
         assert found == {k: ("\n\n".join(["T", *(f"p{i}" for i in range(k))]),) for k in range(5)} | {5: ("",), 6: ("",)}
 
 
+def test_layouts_of_a_host_keep_their_articles(spark, monkeypatch):
+    # invented pages: marked and unmarked ones, a rare layout beside long lists, and sites without an address
+    links = "<ul>" + "<li>some link</li>" * 9 + "</ul>"
+    marked, plain = "<body><div>x</div><article><p>marked text</article>", "<body><div>x</div><section><p>plain text of a page</section>"
+    usual, rare = f"<body>{links}<div><p>{'usual text ' * 40}</div>", f"<body>{links}<section><p>{'rare text ' * 40}</section>"
+    rows = [("http://a.example/", marked, "marked text"), ("http://a.example/", plain, "plain text of a page"), (None, marked, "marked text"), (None, plain, "plain text of a page")]
+    rows += [("http://b.example/", usual, ("usual text " * 40).strip())] * 9 + [("http://b.example/", rare, ("rare text " * 40).strip())]
+    frame = spark.createDataFrame([(k, *r[:2]) for k, r in enumerate(rows)], "page_id long, url string, html string")
+    for size in (pages.BROADCAST_BYTES, 0):
+        monkeypatch.setattr(pages, "BROADCAST_BYTES", size)
+        assert _by_id(pages.extract_text(frame), "page_id", "text") == {k: (r[2],) for k, r in enumerate(rows)}
+
+
 def _judged(spark):
     """Invented good prose and junk, with labels; ``toxic`` texts hold one made-up insult."""
     draw = random.Random(4)
