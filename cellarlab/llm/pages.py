@@ -20,6 +20,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,14 +42,21 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 #: Elements that stay inside the block around them.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose text never belongs to an article, and names that mark such places.
-APART = set("head nav footer aside form button menu dialog".split())
+#: Elements whose text never belongs to an article, and names that mark such places unless the article is inside.
+APART = set("head nav footer aside button menu dialog".split())
 APART_NAMES = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice alert comment comments disqus respond"
     " sidebar menu nav navbar navigation breadcrumb breadcrumbs share sharing social related recommended newsletter subscribe popup modal overlay footer login signup search".split()
 )
+HEADER_NAMES = {"header", "masthead"}
+#: Text by readers can outweigh an article.
+TALK_NAMES = {"comment", "comments", "disqus", "respond"}
+#: A name with one of these words tells what a page has or lacks (has-sidebar, comments-open), not what the element is.
+STATES = set("has no with without not open closed enabled disabled".split())
 MAIN = {"article", "main"}
 MAIN_NAMES = {"main", "article"}
+#: Elements that hold the page or its article, whatever their names.
+WHOLE = {"html", "body", *MAIN}
 
 
 def slots(page: str) -> Iterator[tuple[str, str]]:
@@ -80,8 +88,9 @@ def slots(page: str) -> Iterator[tuple[str, str]]:
         if path and (path[-1][0] == "p" or path[-1][0] == name == "li"):
             path.pop()  # a new block ends an open paragraph, as browsers do
         if name not in EMPTY and not token[4].endswith("/"):
-            found = {w for m in NAMES.finditer(token[4]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())} if token[4] else ()
-            told = sorted(w for w in found if w in APART_NAMES or w in MAIN_NAMES or w in ("header", "masthead"))
+            names = [re.split(r"[^a-z]+", n) for m in NAMES.finditer(token[4]) for n in (m[1] or m[2] or m[3] or "").lower().split()] if token[4] else ()
+            found = {w for words in names if STATES.isdisjoint(words) for w in words}
+            told = sorted(w for w in found if w in APART_NAMES or w in MAIN_NAMES or w in HEADER_NAMES)
             path.append((name, ".".join([name, *told])))
     block = " ".join(html.unescape("".join(text)).split())
     if block:
@@ -130,40 +139,75 @@ def aligned(one: Wrapper, other: Wrapper) -> Wrapper:
     return squashed(out)
 
 
+@lru_cache(1 << 16)
+def _place(slot: str) -> tuple[bool, tuple[str, ...], tuple[str, ...]] | None:
+    """Whether a slot is in a marked article, and the elements outside and inside the mark that seem apart; None if the slot surely is."""
+    marked, around, within, at = False, [], [], -1
+    for step in slot.split(">"):
+        at += len(step) + 1
+        name, *told = step.split(".")
+        if name in MAIN or (not MAIN_NAMES.isdisjoint(told) and APART_NAMES.isdisjoint(told)):
+            if not marked:
+                around = [e for e in around if e.split(">")[-1] != "form"]  # a form around an article is the page's own
+            marked = True
+        if name in APART or (name == "header" and not marked):
+            return None
+        if name not in WHOLE and (name == "form" or not APART_NAMES.isdisjoint(told) or not (marked or HEADER_NAMES.isdisjoint(told))):
+            (within if marked else around).append(slot[:at])
+    return marked, tuple(around), tuple(within)
+
+
+def _talk(element: str) -> bool:
+    return not TALK_NAMES.isdisjoint(element.split(">")[-1].split("."))
+
+
 def article_slots(page: Wrapper, usual: dict[str, float] | None = None) -> list[str]:
     """The slots of a page that hold its article: those in a marked article, else those of the element with most of the text.
 
     ``usual`` has the characters that pages of the host mostly have in a slot. A slot weighs
     the geometric mean of that and its text here, so neither a short article among long
     lists nor a rare layout loses its article.
+
+    A form, or an element named like a place apart, is left out unless it is a layout: it has
+    blocks in it and most of the page's text (nearly all, if named after comments), or more
+    marked text than there is elsewhere. What lies beside such a layout is then kept too.
     """
-    kept = {}
     sizes: dict[str, int] = {}
     for slot, _, _, size in page:
         sizes[slot] = sizes.get(slot, 0) + size
-    for slot, size in sizes.items():
-        steps = [(step.split(".")[0], set(step.split(".")[1:])) for step in slot.split(">")]
-        inside = False
-        for name, told in steps:
-            inside |= name in MAIN or bool(told & MAIN_NAMES)
-            if name in APART or told & APART_NAMES or (not inside and (name == "header" or told & {"header", "masthead"})):
-                break
-        else:
-            kept.setdefault(inside, {})[slot] = math.sqrt(size * (usual or {}).get(slot, size))
-    if True in kept:
-        return sorted(kept[True])
-    rest = kept.get(False, {})
-    root, whole = "", sum(rest.values())
+    places = {slot: place for slot in sizes if (place := _place(slot))}
+    weight = {slot: math.sqrt(sizes[slot] * (usual or {}).get(slot, sizes[slot])) for slot in places}
+    whole, layouts = sum(weight.values()), {}
+    for slot, (_, around, within) in places.items():
+        for element in around + within:
+            layouts[element] = layouts.get(element, 0) + (weight[slot] if slot != element else 0)
+    layouts = {e for e, size in layouts.items() if size > (0.9 if _talk(e) else 0.5) * whole}
+    free = {slot for slot, (_, around, within) in places.items() if layouts.issuperset(around + within)}
+    marked = {slot for slot in free if places[slot][0]}
+    hidden = {slot for slot, (inside, around, within) in places.items() if inside and slot not in free and layouts.issuperset(within) and not any(map(_talk, around))}
+    if sum(weight[s] for s in hidden) <= sum(weight[s] for s in marked):
+        hidden = set()
+    return sorted(hidden | (marked or _main_slots({s: weight[s] for s in free}, layouts)))
+
+
+def _main_slots(weight: dict[str, float], layouts: set[str]) -> set[str]:
+    """The slots of the innermost element with most of the text, and those beside a layout on the way to it."""
+    root, whole, beside = "", sum(weight.values()), set()
     while True:
+        inside = {slot for slot in weight if f"{slot}>".startswith(root)}
         below: dict[str, float] = {}
-        for slot, size in rest.items():
-            if slot.startswith(root):
-                step = slot[len(root) :].split(">")
-                if len(step) > 1:
-                    below[root + step[0] + ">"] = below.get(root + step[0] + ">", 0) + size
-        best = max(below, key=below.get, default="")
+        deeper = set()
+        for slot in inside:
+            step, _, rest = f"{slot}>"[len(root) :].partition(">")
+            if step:
+                below[f"{root}{step}>"] = below.get(f"{root}{step}>", 0) + weight[slot]
+                if rest:
+                    deeper.add(f"{root}{step}>")
+        best = max(deeper, key=lambda e: (below[e], e), default="")
         if not best or below[best] < 0.6 * whole:
-            return sorted(s for s in rest if s.startswith(root))
+            return inside | beside
+        if best[:-1] in layouts:
+            beside |= {slot for slot in inside if not f"{slot}>".startswith(best)}
         root = best
 
 

@@ -180,6 +180,31 @@ def test_article_text():
     assert [b for slot, b in pages.slots(page) if slot in kept] == ["A <b> &amp;", "One two three", "Four"]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="has-sidebar"><div class="sidebar"><p>no</div><article><h1>Title</h1><p>The text of it</article>',
+        '<body class="search sticky-header"><div><h1>Title</h1><p>The text of it</div>',
+        '<div class="layout no-banner"><div class="banner">no</div><h1>Title</h1><p>The text of it</div>',
+        '<div class="banner-layout"><nav>no</nav><div><h1>Title</h1><p>The text of it</div></div>',
+        '<article class="post comments-open"><h1>Title</h1><p>The text of it<div class="ad">no</div></article>',
+        '<article class="post tag-social"><h1>Title</h1><p>The text of it</article><div class="comments"><article><p>no, though this is much longer</article></div>',
+        '<form id="page"><nav>no</nav><div><h1>Title</h1><p>The text of it</div></form>',
+        '<form><main><h1>Title</h1><p>The text of it</main></form><div><p>no, though this is much longer</div>',
+        '<div><h1>Title</h1><p>The text of it</div><div id="comments"><p>no, though this is longer</div><form><p>no</form>',
+        '<div>Title<p>The text of it</div>',
+    ],
+)
+def test_names_of_a_layout_keep_its_article(page):
+    # invented pages whose layout is named after, or holds, places apart
+    kept = set(pages.article_slots(pages.stream(page)))
+    assert [b for slot, b in pages.slots(page) if slot in kept] == ["Title", "The text of it"]
+
+
+def test_pages_without_an_article_are_empty():
+    assert pages.article_slots(pages.stream('<nav>no</nav><div class="ad">An invented advert</div><article></article><footer>no</footer>')) == []
+
+
 def test_pages_of_a_host_share_a_wrapper(spark, monkeypatch):
     body = lambda k: "<body><nav>menu</nav><article><h1>T</h1>" + "".join(f"<p>p{i}</p>" for i in range(k)) + "</article>"
     rows = [(k, "http://h.example/x", body(k)) for k in range(5)] + [(5, None, None), (6, "", "")]
