@@ -3,18 +3,23 @@
 Every block of texts that a task holds is a shard with its own full-text index.
 The index is built over the benchmark's own vocabulary: words that no phrase has
 only separate stretches, and stretches shorter than the shortest phrase are left
-out, which loses no occurrence. All phrases are searched at once. The benchmark is
-sent to the tasks in blocks of bounded size, each a further step over the same
-rows, so nothing is shuffled whatever its size.
+out, which loses no occurrence. All phrases are searched at once. Tasks turn the
+benchmark into blocks of phrases of bounded size in the shared folder. Each block is a
+further step over the same rows, whose tasks read it from there, so no document is
+shuffled and Spark's driver holds only the blocks' names, whatever the benchmark's size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+import posixpath
+import uuid
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,8 +27,9 @@ from pyspark.sql import types as T
 from cellarlab.llm.fm_index import FmIndex
 from cellarlab.llm.tables import covered, free, read
 from cellarlab.llm.words import NOT_ALNUM, by_block, runs, words
+from cellarlab.session import checkpoint_root
 
-#: Benchmark text that is sent to the tasks at once.
+#: Benchmark text that one block of phrases is made of.
 PHRASE_BYTES = 8 << 20
 
 
@@ -57,17 +63,42 @@ def phrases(names: list[str | None], texts: list[str | None], n: int) -> Phrases
     return Phrases(vocabulary, by_length, owners, names)
 
 
-def _blocks(items: DataFrame) -> Iterator[tuple[list, list]]:
-    names, texts, size = [], [], 0
-    for name, text in items.toLocalIterator(prefetchPartitions=True):
-        names.append(name)
-        texts.append(text)
-        size += len(text or "")
-        if size >= PHRASE_BYTES:
-            yield names, texts
-            names, texts, size = [], [], 0
-    if names:
-        yield names, texts
+def _blocks(items: DataFrame, n: int) -> list[str]:
+    """Write the phrases of all items (``name, text``) to the shared folder in blocks; returns the blocks' addresses."""
+    spark, limit = items.sparkSession, PHRASE_BYTES
+    checkpoint_root(spark)
+    folder = posixpath.join(spark.sparkContext.getCheckpointDir(), f"phrases-{uuid.uuid4().hex}")
+
+    def write(names: list, texts: list) -> pa.RecordBatch:
+        store, path = fs.FileSystem.from_uri(folder)
+        store.create_dir(path)
+        name = uuid.uuid4().hex  # a task that runs again writes a block of its own
+        with store.open_output_stream(posixpath.join(path, name)) as out:
+            pickle.dump(phrases(names, texts, n), out, protocol=5)
+        return pa.RecordBatch.from_arrays([pa.array([posixpath.join(folder, name)])], ["block"])
+
+    def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, texts, size = [], [], 0
+        for batch in batches:
+            for name, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                if names and size + len(text or "") > limit:
+                    yield write(names, texts)
+                    names, texts, size = [], [], 0
+                names.append(name)
+                texts.append(text)
+                size += len(text or "")
+        if names:
+            yield write(names, texts)
+
+    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    dealt = items.repartition(1 + int(1.25 * total / limit))  # a little room, as lots of rows differ in size
+    return [row[0] for row in dealt.mapInArrow(build, "block string").collect()]
+
+
+def _load(block: str) -> Phrases:
+    store, path = fs.FileSystem.from_uri(block)
+    with store.open_input_file(path) as source:
+        return pickle.loads(source.read())
 
 
 def search(found, wanted: Phrases) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -118,27 +149,31 @@ def remove_benchmark_passages(
 
     Null and empty texts have no words and stay as they are. Benchmark rows that repeat
     count once; one with a null name cuts text but isn't named. Empty tables are fine:
-    without a benchmark nothing is cut.
+    without a benchmark nothing is cut. The result reads the benchmark's phrases from
+    ``spark.checkpoint.dir``, in a store that pyarrow can open.
     """
     spans = free(docs, "spans")
     keep = [c for c in docs.columns if c.lower() not in ("n_words", "n_hit", "items")]
     own = T.StructType([docs.schema[c] for c in keep])
     middle = T.StructType(own.fields + [T.StructField(spans, T._parse_datatype_string("array<struct<first:bigint,last:bigint>>")), T.StructField("items", T.ArrayType(T.StringType()))])
     final = T.StructType(own.fields + [T.StructField("n_words", T.LongType()), T.StructField("n_hit", T.LongType()), T.StructField("items", T.ArrayType(T.StringType()))])
-    lots = list(_blocks(benchmark.select(F.col(item).cast("string"), F.col(text)))) or [([], [])]
+    lots = _blocks(benchmark.select(F.col(item).cast("string").alias("name"), F.col(text).alias("text")), n_words) or [None]
     frame = docs.select(*[F.col(f"`{c}`") for c in keep], F.lit(None).cast(middle[spans].dataType).alias(spans), F.lit(None).cast("array<string>").alias("items"))
-    for k, (names, texts) in enumerate(lots):
-        frame = _step(frame, phrases(names, texts, n_words), text, spans, keep, final if k == len(lots) - 1 else middle)
+    for k, lot in enumerate(lots):
+        frame = _step(frame, lot, text, spans, keep, final if k == len(lots) - 1 else middle)
     return frame
 
 
-def _step(frame: DataFrame, wanted: Phrases, text: str, spans: str, keep: list[str], schema: T.StructType) -> DataFrame:
-    sent = frame.sparkSession.sparkContext.broadcast(wanted)
+def _step(frame: DataFrame, lot: str | None, text: str, spans: str, keep: list[str], schema: T.StructType) -> DataFrame:
     last = spans not in schema.names
+    held: list[Phrases] = []  # filled once in each task
 
     def work(block: pa.RecordBatch) -> pa.RecordBatch:
+        if not held:
+            held.append(_load(lot) if lot else phrases([], [], 1))
+        wanted = held[0]
         found = words(block.column(text), lower=True, gaps=NOT_ALNUM)
-        start, length, doc, item = search(found, sent.value)
+        start, length, doc, item = search(found, wanted)
         hit = covered(block.column(spans), found.first, len(found.start))
         edge = np.zeros(len(hit) + 1, np.int64)
         np.add.at(edge, start, 1)
@@ -146,7 +181,7 @@ def _step(frame: DataFrame, wanted: Phrases, text: str, spans: str, keep: list[s
         hit |= np.cumsum(edge)[:-1] > 0
         names = [set(x or ()) for x in block.column("items").to_pylist()]
         for d, i in zip(doc.tolist(), item.tolist(), strict=True):
-            names[d].add(sent.value.names[i])
+            names[d].add(wanted.names[i])
         names = pa.array([sorted(x - {None}) for x in names], pa.list_(pa.string()))
         out = {c: block.column(c) for c in keep}
         owner = found.doc()

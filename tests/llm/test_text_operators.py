@@ -145,6 +145,21 @@ def test_benchmark_passages_are_found(spark, docs, monkeypatch):
     assert expected[73][1] == 1 and expected[60][1] > 10
 
 
+def test_benchmark_stays_out_of_the_driver(spark, docs, monkeypatch):
+    def refuse(*_, **__):
+        raise AssertionError("phrases are built in tasks")
+
+    benchmark = docs.select(F.col("doc_id").alias("item_id"), "text").repartition(16)
+    whole = _by_id(leaks.remove_benchmark_passages(docs, benchmark), "doc_id", "n_hit", "items")
+    monkeypatch.setattr(type(benchmark), "toLocalIterator", refuse)
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", refuse)
+    total = benchmark.agg(F.sum(F.length("text"))).first()[0]
+    monkeypatch.setattr(leaks, "PHRASE_BYTES", total // 2)
+    names = leaks._blocks(benchmark.select(F.col("item_id").cast("string").alias("name"), "text"), 10)
+    assert 2 <= len(names) <= 6 and all(isinstance(n, str) for n in names)
+    assert _by_id(leaks.remove_benchmark_passages(docs, benchmark), "doc_id", "n_hit", "items") == whole
+
+
 def test_encoding_equals_the_public_library(docs):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
