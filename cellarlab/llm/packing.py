@@ -175,11 +175,12 @@ def _pattern(sizes: np.ndarray, values: np.ndarray, best: np.ndarray, room: int,
     return out
 
 
-def _first_patterns(sizes: np.ndarray, wanted: np.ndarray, capacity: int) -> np.ndarray:
-    """As many patterns as sizes that together cover the demand exactly, longest sizes first.
+def _first_patterns(sizes: np.ndarray, wanted: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """As many patterns as sizes that together cover the demand exactly, longest sizes first, and their inverse.
 
-    Each pattern uses up one size, which later ones lack, so the patterns form a basis.
+    Each pattern uses up one size, which later ones lack, so the patterns are a triangular basis.
     """
+    inverse = np.zeros((len(sizes), len(sizes)))
     left, there, patterns = wanted.copy(), np.ones(len(sizes), bool), np.zeros((len(sizes), len(sizes)))
     for k in range(len(sizes)):
         room, column = capacity, patterns[:, k]
@@ -191,7 +192,26 @@ def _first_patterns(sizes: np.ndarray, wanted: np.ndarray, capacity: int) -> np.
         out = used[np.argmin(left[used] / column[used])]
         left = np.maximum(left - left[out] / column[out] * column, 1e-12)
         there[out] = False
-    return patterns
+        inverse[k] = -np.einsum("i,ij->j", patterns[out, :k], inverse[:k])
+        inverse[k, out] += 1
+        inverse[k] /= column[out]
+    return patterns, inverse
+
+
+def _inverse(matrix: np.ndarray) -> np.ndarray | None:
+    """The inverse by elimination, without the threads of a linear algebra library; None if rounding would spoil it."""
+    m = len(matrix)
+    both = np.concatenate([matrix, np.eye(m)], axis=1)
+    for k in range(m):
+        row = k + int(np.argmax(np.abs(both[k:, k])))
+        if abs(both[row, k]) < 1e-11:
+            return None
+        both[[k, row]] = both[[row, k]]
+        both[k] /= both[k, k]
+        factor = both[:, k].copy()
+        factor[k] = 0
+        both -= factor[:, None] * both[k]
+    return both[:, m:]
 
 
 def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int, tolerance: float = TOLERANCE) -> tuple[np.ndarray, np.ndarray]:
@@ -202,14 +222,14 @@ def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int, toler
     """
     m = len(sizes)
     wanted = demand + 1e-3 * np.random.default_rng(0).random(m)  # no two ratios tie, so the method can't cycle
-    basis, cost = _first_patterns(sizes, wanted, capacity), np.ones(m)
-    inverse = np.linalg.inv(basis)
-    x = np.maximum(inverse @ wanted, 0)
+    basis, inverse = _first_patterns(sizes, wanted, capacity)
+    cost = np.ones(m)
+    x = np.maximum(np.einsum("ij,j->i", inverse, wanted), 0)
     columns = np.zeros((m, 0))
     centre = sizes / capacity  # prices that give a valid lower bound: the tokens themselves
     least = wanted @ centre
     while True:
-        price = cost @ inverse
+        price = np.einsum("i,ij->j", cost, inverse)
         if x @ cost <= max(least * (1 + tolerance), least + 1):
             break
         # prices halfway to the best known bound change less from step to step than those of the program
@@ -219,7 +239,7 @@ def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int, toler
             if wanted @ values / best[capacity] > least:
                 least, centre = wanted @ values / best[capacity], values / best[capacity]
             new = np.unique(np.stack([_pattern(sizes, values, best, capacity, i) for i in range(m)]), axis=0).T
-            new = new[:, price @ new > 1 + 1e-7]
+            new = new[:, np.einsum("i,ij->j", price, new) > 1 + 1e-7]
             if new.shape[1]:
                 break
         else:
@@ -249,11 +269,11 @@ def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int, toler
             inverse -= np.outer(move, row)
             inverse[out] = row
             basis[:, out], cost[out] = column, c
-        if np.linalg.cond(basis) > 1e12:  # rounding errors have piled up; the last sound program is near the optimum
+        inverse = _inverse(basis)
+        if inverse is None or x @ cost > sound[2] @ sound[1] * (1 - 1e-7):  # no progress, or rounding errors have piled up
             basis, cost, x = sound
             break
-        inverse = np.linalg.inv(basis)
-        x = np.maximum(inverse @ wanted, 0)
+        x = np.maximum(np.einsum("ij,j->i", inverse, wanted), 0)
     return basis[:, cost > 0], x[cost > 0]
 
 
