@@ -310,3 +310,33 @@ def version_lineage(registry: DataFrame, runs: DataFrame) -> DataFrame:
     return v.join(r, "run_id", "left").select(
         "model_name", "version", "run_id", "run_name", "parent_run_id", "start_time", "auc", "eval_split", "model_path"
     )
+
+
+def promotion_audit(registry: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every Champion assignment with the evidence of its time: ``justified`` if validated and not worse in a comparison.
+
+    Three as-of lookups, each a running maximum within a model or version: the version's
+    validation status before the event, the Challenger that a comparison run judged when it
+    started, and the latest run that had judged the version by then. A missing or NaN AUC
+    justifies nothing.
+    """
+    version = Window.partitionBy("model_name", "version")
+    tag = F.when((F.col("kind") == "tag") & (F.col("key") == STATUS_KEY), F.struct("seq", "value"))
+    promoted = (F.col("kind") == "alias") & (F.col("key") == "Champion")
+    events = registry.withColumn("status", F.max(tag).over(version.orderBy("seq"))["value"]).where(promoted)
+
+    compared = distinct_runs(runs).where(F.col("run_name") == "comparison")
+    compared = compared.select("model_name", F.col("start_time").alias("at"), F.struct("run_id", metric("challenger_auc").alias("challenger_auc"), F.coalesce(metric("champion_auc"), metric("baseline_auc")).alias("target_auc")).alias("run"))
+    named = registry.where((F.col("kind") == "alias") & (F.col("key") == "Challenger")).select("model_name", F.col("logged_at").alias("at"), F.struct("seq", "version").alias("named"))
+    # the default frame takes in all rows of the same time
+    both = compared.unionByName(named, allowMissingColumns=True)
+    judged = both.withColumn("version", F.max("named").over(Window.partitionBy("model_name").orderBy("at"))["version"]).where("run is not null and version is not null")
+    # of runs that start together, the smallest id
+    judged = judged.groupBy("model_name", "version", "at").agg(F.min("run").alias("run")).withColumn("judged", F.struct("at", "run"))
+    asked = events.select("model_name", "version", F.col("logged_at").alias("at"), "seq", "status")
+    latest = asked.unionByName(judged.drop("run"), allowMissingColumns=True).withColumn("run", F.max("judged").over(version.orderBy("at"))["run"]).where("seq is not null")
+    sound = [F.col(f"run.{c}").isNotNull() & ~F.isnan(f"run.{c}") for c in ("challenger_auc", "target_auc")]
+    fair = (F.col("status") == "PASSED") & sound[0] & sound[1] & (F.col("run.challenger_auc") >= F.col("run.target_auc"))
+    return latest.select(
+        "seq", "model_name", "version", "status", F.col("run.run_id").alias("comparison_run_id"), "run.challenger_auc", "run.target_auc", F.coalesce(fair, F.lit(False)).alias("justified")
+    )

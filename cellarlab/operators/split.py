@@ -101,3 +101,13 @@ def seeded_order_sql(seed: int, key_sql: Sequence[str]) -> str:
     """SQL text of the seeded ordering key, for engines with ``md5`` and ``concat_ws``."""
     parts = ", ".join([f"'{seed}'"] + [f"CAST({k} AS VARCHAR)" for k in key_sql])
     return f"md5(concat_ws(':', {parts}))"
+
+
+def steady_split(keys: Sequence[str], seed: int = SEED, shares: tuple[float, float] = (0.6, 0.2)) -> Column:
+    """A row's split from its keys and the seed alone: about 60% train, 20% validation, else test.
+
+    Rows equal in all keys share a split, however many there are and whenever they come
+    (-0.0 equals 0.0). The shares hold for distinct keys, not exactly.
+    """
+    place = F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(1_000_000)) / 1_000_000
+    return F.when(place < shares[0], "train").when(place < sum(shares), "validation").otherwise("test")

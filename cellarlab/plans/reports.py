@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarlab.operators import early_stopping as _early, evaluation, history, lifecycle, prepare, profile, split
+from cellarlab.operators import distributions, early_stopping as _early, evaluation, history, lifecycle, prepare, profile, split
 from cellarlab.schema import FEATURES, SEED
 from cellarlab.sources import lab_export
 from cellarlab.sources.samples import deduplicate_deliveries as _dedup
@@ -167,6 +167,16 @@ def duplicate_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.duplicate_measurements(_samples(spark, tables_dir))
 
 
+def monthly_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each month's measurements depart from those of all earlier months."""
+    return distributions.monthly_drift(_samples(spark, tables_dir))
+
+
+def feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank correlation between every two features, and of each feature with the label."""
+    return distributions.feature_correlations(_samples(spark, tables_dir))
+
+
 # ------------------------------------------------------------ run evaluation
 
 
@@ -199,6 +209,16 @@ def binned_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.run_binned_auc(_scores(spark, tables_dir), _samples(spark, tables_dir))
 
 
+def auc_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """AUC of every run with its standard error."""
+    return evaluation.auc_confidence(_scores(spark, tables_dir), _samples(spark, tables_dir))
+
+
+def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean score against the share of high-quality wines, per run and score band."""
+    return evaluation.score_calibration(_scores(spark, tables_dir), _samples(spark, tables_dir))
+
+
 # ------------------------------------------------------------ history
 
 
@@ -265,6 +285,11 @@ def version_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.version_lineage(_registry(spark, tables_dir), _runs(spark, tables_dir))
 
 
+def promotion_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every Champion assignment with the evidence there was at its time."""
+    return history.promotion_audit(_registry(spark, tables_dir), _runs(spark, tables_dir))
+
+
 def validate_candidate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation outcome of every version awaiting validation."""
     return lifecycle.validate_candidates(
