@@ -88,35 +88,30 @@ def preprocess(unioned: DataFrame, key_cols: tuple[str, ...] = ("file_name", "li
     )
 
 
-def _check_unique(df: DataFrame, key: str, side: str) -> None:
-    dup = df.groupBy(key).count().where(F.col("count") > 1).limit(5).collect()
-    if dup:
-        keys = ", ".join(str(r[key]) for r in dup)
-        raise DuplicateKeyError(f"{side}: key {key} has two different rows: {keys}")
-
-
 def attach_labels(features: DataFrame, labels: DataFrame, key: str = SAMPLE_KEY) -> tuple[DataFrame, dict]:
     """Pair separately stored features and labels by key.
 
     Identical repeated rows count once; a key with two different rows on
     either side raises :class:`DuplicateKeyError`. Returns the inner join and
-    the number of keys found on one side only.
+    the number of keys found on one side only. Each side is aggregated once,
+    and one full join serves the checks and the result.
     """
-    f = features.distinct()
-    lab = labels.distinct()
-    _check_unique(f, key, "features")
-    _check_unique(lab, key, "labels")
-    only = (
-        f.select(key, F.lit(1).alias("in_f"))
-        .join(lab.select(key, F.lit(1).alias("in_l")), key, "full_outer")
-        .agg(
-            F.count_if(F.col("in_l").isNull()).alias("features_only"),
-            F.count_if(F.col("in_f").isNull()).alias("labels_only"),
-        )
-        .first()
-    )
-    report = {"features_only": int(only["features_only"]), "labels_only": int(only["labels_only"])}
-    return f.join(lab, key, "inner"), report
+
+    def by_key(side: DataFrame, name: str) -> DataFrame:
+        row = F.struct(*[c for c in side.columns if c != key])
+        return side.groupBy(key).agg(F.min(row).alias(name), (F.min(row) != F.max(row)).alias(f"{name}_differ"))
+
+    both = by_key(features, "features").join(by_key(labels, "labels"), key, "full_outer").persist()
+    found = both.agg(
+        F.count_if(F.col("labels").isNull()).alias("features_only"),
+        F.count_if(F.col("features").isNull()).alias("labels_only"),
+        *[F.min(F.when(F.col(f"{side}_differ"), F.col(key))).alias(f"{side}_twice") for side in ("features", "labels")],
+    ).first()
+    for side in ("features", "labels"):
+        if found[f"{side}_twice"] is not None:
+            raise DuplicateKeyError(f"{side}: key {key} has two different rows, first {found[f'{side}_twice']}")
+    report = {"features_only": found["features_only"], "labels_only": found["labels_only"]}
+    return both.where("features is not null and labels is not null").select(key, "features.*", "labels.*"), report
 
 
 def split_feature_label_tables(samples: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 import posixpath
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -263,7 +264,10 @@ def train_challenger_job(
 
 
 def validate_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Validate PENDING versions; record the status and move Challenger to each model's newest PASSED version."""
+    """Validate PENDING versions; record the status and move Challenger to each model's newest PASSED version.
+
+    A Challenger that has passed before keeps the alias against older versions.
+    """
     root = root or workspace(spark, "validate_job", fresh=True)
     store = _store(spark, tables_dir, root)
     res = lifecycle.validate_candidates(store.registry(), store.runs(), store.run_scores(), _samples(spark, tables_dir))
@@ -273,20 +277,22 @@ def validate_job(spark: SparkSession, tables_dir: str, root: str | None = None)
     for r in rows:
         if r.status == "PASSED":
             newest[r.model_name] = max(r.version, newest.get(r.model_name, 0))
-    events += [(name, version, "alias", "Challenger", None) for name, version in newest.items()]
+    if newest:
+        state = history.version_state(store.registry()).where(F.col("status") == "PASSED").select("model_name", F.col("version").alias("challenger_version"))
+        passed = history.alias_holders(store.registry()).join(state, ["model_name", "challenger_version"]).where(F.col("model_name").isin(list(newest)))
+        held = {r.model_name: r.challenger_version for r in passed.collect()}
+        events += [(name, version, "alias", "Challenger", None) for name, version in newest.items() if version > held.get(name, 0)]
     store.append_events(events)
     return spark.createDataFrame(rows, res.schema)
 
 
-def compare_and_promote_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Compare each Challenger with its target, log the comparison, promote when not worse."""
-    root = root or workspace(spark, "compare_and_promote_job", fresh=True)
-    store = _store(spark, tables_dir, root)
-    comp = lifecycle.champion_challenger(store.registry(), store.run_scores(), _samples(spark, tables_dir))
+def _compare(store: LifecycleStore, samples: DataFrame) -> DataFrame:
+    """Compare each Challenger with its target and log one comparison run for each pair of versions; a row per model."""
+    comp = lifecycle.champion_challenger(store.registry(), store.run_scores(), samples)
     rows = comp.collect()
-    missing = [r.model_name for r in rows if r.target_version is None]
-    events = []
     for r in rows:
+        if r.target_version == r.challenger_version:
+            continue  # promoted before: nothing to compare
         metrics = {}
         if r.challenger_auc is not None:
             metrics["challenger_auc"] = r.challenger_auc
@@ -294,9 +300,73 @@ def compare_and_promote_job(spark: SparkSession, tables_dir: str, root: str | No
             metrics[f"{r.target_role}_auc"] = r.target_auc
         run_id = derived_run_id("comparison", r.model_name, r.challenger_version, r.target_version)
         store.log_run(run_id, r.model_name, "comparison", metrics=metrics, eval_split="test")
-        if r.passed and r.champion_version != r.challenger_version:
-            events.append((r.model_name, r.challenger_version, "alias", "Champion", None))
-    store.append_events(events)
+    return store.spark.createDataFrame(rows, comp.schema)
+
+
+def _promote(store: LifecycleStore, compared: DataFrame) -> DataFrame:
+    """Give the Champion alias to every Challenger that passed and doesn't hold it yet; returns these models."""
+    promoted = lifecycle.promotions(compared)
+    store.append_events([(r.model_name, r.new_champion, "alias", "Champion", None) for r in promoted.collect()])
+    return promoted
+
+
+def _report(check: Callable[[DataFrame], None], rows: DataFrame, strict: bool) -> None:
+    """Run a check that raises an error; without ``strict``, log the error and go on."""
+    try:
+        check(rows)
+    except (profile.IncompleteDataError, history.MissingTargetError, lifecycle.ComparisonFailed) as error:
+        if strict:
+            raise
+        logging.getLogger(__name__).error("%s", error)
+
+
+def champion_challenger(spark: SparkSession, tables_dir: str, root: str | None = None, strict: bool = False) -> DataFrame:
+    """Compare each model's Challenger with its Champion or newest baseline, and log the comparison.
+
+    Failed models are named in an error: logged, or raised after all runs are logged if ``strict``.
+    """
+    store = _store(spark, tables_dir, root or workspace(spark, "champion_challenger", fresh=True))
+    compared = _compare(store, _samples(spark, tables_dir))
+    _report(lifecycle.raise_on_failed, compared, strict)
+    return compared.drop("champion_version", "challenger_run")
+
+
+def promote(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Compare all Challengers, then give the Champion alias to those that passed; returns the promoted models."""
+    store = _store(spark, tables_dir, root or workspace(spark, "promote", fresh=True))
+    return _promote(store, _compare(store, _samples(spark, tables_dir)))
+
+
+def comparison_target(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """The version each model's Challenger must beat; models without one are logged as an error, or raised if ``strict``."""
+    targets = history.comparison_target(read_table(spark, tables_dir, "registry_log"))
+    _report(history.raise_on_missing_targets, targets, strict)
+    return targets
+
+
+def require_complete(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Completeness report over distinct samples; a failed gate is logged as an error, or raised if ``strict``."""
+    report = profile.require_complete(_samples(spark, tables_dir))
+    rows = spark.createDataFrame(report.collect(), report.schema)  # one row
+    _report(profile.raise_if_incomplete, rows, strict)
+    return rows
+
+
+def attach_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Separately stored features and labels paired by sample key; logs how many keys only one side has."""
+    joined, only = prepare.attach_labels(*prepare.split_feature_label_tables(_samples(spark, tables_dir)))
+    logging.getLogger(__name__).warning("keys without a label: %(features_only)d; labels without features: %(labels_only)d", only)
+    return joined.select("sample_id", *FEATURES, "label")
+
+
+def compare_and_promote_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Compare each Challenger with its target, log the comparison, promote when not worse."""
+    root = root or workspace(spark, "compare_and_promote_job", fresh=True)
+    store = _store(spark, tables_dir, root)
+    compared = _compare(store, _samples(spark, tables_dir))
+    _promote(store, compared)
+    rows = compared.collect()
+    missing = [r.model_name for r in rows if r.target_version is None]
     out = spark.createDataFrame(
         [
             (r.model_name, r.challenger_version, r.target_role, r.target_version, r.challenger_auc, r.target_auc, bool(r.passed))

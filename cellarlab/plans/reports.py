@@ -78,13 +78,6 @@ def pack_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare.pack_features(prepare.feature_rows(_samples(spark, tables_dir)))
 
 
-def attach_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Separately stored features and labels paired by sample key."""
-    feats, labs = prepare.split_feature_label_tables(_samples(spark, tables_dir))
-    joined, _ = prepare.attach_labels(feats, labs)
-    return joined.select("sample_id", *FEATURES, "label")
-
-
 def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """60% train / 40% holdout of complete samples, exact and repeatable."""
     rows = prepare.feature_rows(_samples(spark, tables_dir)).select("sample_id")
@@ -122,11 +115,6 @@ def missing_profile_by_source(spark: SparkSession, tables_dir: str) -> DataFrame
     return profile.missing_profile_by_source(_samples(spark, tables_dir))
 
 
-def require_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Completeness gate report over distinct samples."""
-    return profile.require_complete(_samples(spark, tables_dir))
-
-
 def quality_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct samples per taster score and wine type."""
     return profile.quality_histogram(_samples(spark, tables_dir))
@@ -265,11 +253,6 @@ def version_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.version_status(_registry(spark, tables_dir))
 
 
-def comparison_target(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The version each model's Challenger must beat."""
-    return history.comparison_target(_registry(spark, tables_dir))
-
-
 def registry_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One line per registered model."""
     return history.registry_snapshot(_registry(spark, tables_dir))
@@ -297,19 +280,6 @@ def validate_candidate(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def champion_challenger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Challenger against Champion or newest baseline, by test AUC."""
-    return lifecycle.comparison_rows(_registry(spark, tables_dir), _scores(spark, tables_dir), _samples(spark, tables_dir))
-
-
-def promote(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Models whose Challenger passed and would become Champion."""
-    comp = lifecycle.champion_challenger(_registry(spark, tables_dir), _scores(spark, tables_dir), _samples(spark, tables_dir))
-    return lifecycle.promotions(comp)
-
-
-
-
 def early_stopping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best round and patience-50 stop round of every trial's logged validation curve."""
     return _early.early_stopping(read_table(spark, tables_dir, "round_losses"), patience=50)

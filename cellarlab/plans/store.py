@@ -201,16 +201,22 @@ class LifecycleStore:
             return self._append_events(events)
 
     def _append_events(self, events) -> int:
+        if not events:
+            return 0
+        # what the events would change, read at once: an alias has one holder, other keys a value per version
+        asked = self.spark.createDataFrame([(m, int(v), kind, key) for m, v, kind, key, _ in events], "m string, v int, k string, name string").distinct()
+        same = (F.col("model_name") == F.col("m")) & (F.col("kind") == F.col("k")) & (F.col("key") == F.col("name"))
+        touched = self.registry().join(F.broadcast(asked), same & ((F.col("kind") == "alias") | (F.col("version") == F.col("v"))), "left_semi")
+        of = F.when(F.col("kind") != "alias", F.col("version"))
+        last = touched.groupBy("model_name", "kind", "key", of.alias("of")).agg(F.max(F.struct("seq", "version", "value")).alias("last"))
+        current = {(r.model_name, r.kind, r.key, r.of): r.last.version if r.kind == "alias" else r.last.value for r in last.collect()}
         todo = []
         for model_name, version, kind, key, value in events:
-            if kind == "alias":
-                cur = self.alias_holder(model_name, key)
-                if cur == version:
-                    continue
-            else:
-                found, cur = self._current_value(model_name, version, kind, key)
-                if found and cur == value:
-                    continue
+            place = (model_name, kind, key, None if kind == "alias" else int(version))
+            new = int(version) if kind == "alias" else value
+            if place in current and current[place] == new:
+                continue
+            current[place] = new
             todo.append((model_name, version, kind, key, value))
         if not todo:
             return 0

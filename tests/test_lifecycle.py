@@ -2,8 +2,13 @@
 
 import datetime as dt
 
-from cellarlab.operators.lifecycle import champion_challenger, promotions
+import pytest
+
+from cellarlab.operators.history import MissingTargetError
+from cellarlab.operators.lifecycle import ComparisonFailed, champion_challenger, promotions
+from cellarlab.plans import jobs
 from cellarlab.plans.store import LifecycleStore
+from cellarlab.schema import RUNS_SCHEMA
 
 T0 = dt.datetime(2024, 1, 1)
 REG = "seq bigint, model_name string, version int, kind string, key string, value string, logged_at timestamp_ntz"
@@ -66,3 +71,61 @@ def test_store_appends_are_idempotent(spark, scratch):
     assert [r.value for r in status] == ["PENDING", "PASSED"]
     assert store.log_run("new_run", "m", "challenger") is True
     assert store.log_run("new_run", "m", "challenger") is False
+
+
+@pytest.fixture()
+def tables(spark, scratch) -> str:
+    """Made-up models: 'better' and 'worse' against a Champion, 'alone' without any target."""
+    runs = [(run, None, "m", "trial", T0, {}, {}, "test", f"models/{run}", "{}") for run in SCORES]
+    events = _events("better", "auc075", "auc100", 0) + _events("worse", "auc075", "auc050", 10)
+    events += [(21, "alone", 1, "version", "run_id", "auc100", T0), (22, "alone", 1, "alias", "Challenger", None, T0)]
+    scores = [(run, i, s) for run, values in SCORES.items() for i, s in zip([1, 2, 3, 4], values, strict=True)]
+    for name, rows, schema in (
+        ("registry_log", events, REG), ("tracking_runs", runs, RUNS_SCHEMA), ("run_scores", scores, "run_id string, sample_id long, score double"), ("wine_samples", SAMPLE_ROWS, SAMPLES),
+    ):
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}.parquet")
+    return scratch
+
+
+def test_comparison_is_logged_and_failures_are_named(spark, tables, caplog):
+    root = f"{tables}/store"
+    found = {r.model_name: r.passed for r in jobs.champion_challenger(spark, tables, root).collect()}
+    assert found == {"better": True, "worse": False, "alone": False}
+    assert "worse: Challenger v2 is worse than the champion" in caplog.text and "alone" in caplog.text
+    with pytest.raises(ComparisonFailed, match="worse"):
+        jobs.champion_challenger(spark, tables, root, strict=True)
+    logged = {r.model_name: r.metrics for r in LifecycleStore(spark, root).own_runs().collect()}
+    assert logged == {"better": {"challenger_auc": 1.0, "champion_auc": 0.75}, "worse": {"challenger_auc": 0.5, "champion_auc": 0.75}, "alone": {"challenger_auc": 1.0}}
+    assert LifecycleStore(spark, root).own_runs().count() == 3
+    with pytest.raises(MissingTargetError, match="alone"):
+        jobs.comparison_target(spark, tables, strict=True)
+    assert jobs.comparison_target(spark, tables).count() == 3
+
+
+def test_promotion_appends_one_event_and_is_not_repeated(spark, tables):
+    root = f"{tables}/store"
+    assert [tuple(r) for r in jobs.promote(spark, tables, root).collect()] == [("better", 1, 2)]
+    assert jobs.promote(spark, tables, root).collect() == []
+    store = LifecycleStore(spark, root)
+    assert [(r.model_name, r.version, r.key) for r in store.own_registry().collect()] == [("better", 2, "Champion")]
+    assert store.own_runs().where("model_name = 'better'").count() == 1  # the new Champion isn't compared with itself
+
+
+def test_challenger_never_moves_to_an_older_version(spark, tables):
+    root = f"{tables}/store"
+    base = spark.read.parquet(f"{tables}/registry_log.parquet")
+    store = LifecycleStore(spark, root, base_registry=base)
+    status = lambda version, value: ("better", version, "tag", "model_validation_status", value)
+    store.append_events([status(2, "PASSED"), status(1, "PENDING")])
+    assert [(r.version, r.status) for r in jobs.validate_job(spark, tables, root).collect()] == [(1, "PASSED")]
+    assert store.alias_holder("better", "Challenger") == 2
+    store.append_events([status(2, "FAILED"), status(1, "PENDING")])  # a holder that failed gives way
+    jobs.validate_job(spark, tables, root)
+    assert store.alias_holder("better", "Challenger") == 1
+
+
+def test_events_of_one_append_follow_each_other(spark, scratch):
+    store = LifecycleStore(spark, scratch)
+    events = [("m", 1, "alias", "Champion", None), ("m", 2, "alias", "Champion", None), ("m", 2, "alias", "Champion", None), ("m", 1, "alias", "Champion", None), ("m", 1, "tag", "owner", None), ("m", 1, "tag", "owner", None)]
+    assert store.append_events(events) == 4 and store.append_events(events[3:]) == 0 and store.append_events([]) == 0
+    assert store.alias_holder("m", "Champion") == 1

@@ -48,7 +48,7 @@ def test_merge_latest_scores_matches_sql_and_is_idempotent(spark, duck, data_roo
 WRITING_JOBS = ["save_splits", "load_test_split", "publish_scoring_batch", "prepare_dataset"]
 
 
-@pytest.mark.parametrize("name", WRITING_JOBS + ["signature_check"])
+@pytest.mark.parametrize("name", WRITING_JOBS + ["signature_check", "attach_labels", "require_complete", "comparison_target", "champion_challenger", "promote"])
 def test_jobs_match_reference_sql(spark, duck, data_root, scratch, name):
     fn = getattr(jobs, name)
     d = f"{data_root}/sf0.01"
