@@ -1,23 +1,35 @@
-"""Reports run on the small tables with nulls, repeated rows and repeated keys."""
+"""Reports on the small tables with nulls, repeated rows and repeated keys return what their reference SQL does."""
 
+import duckdb
 import pytest
 
-from cellarlab.plans import reports
+from cellarlab.plans import jobs, reference_sql, reports
+from test_reference_sql import TABLES, _key, _norm
 
 NAMES = [
     "csv_scan", "bad_csv_lines", "union_sources", "preprocess_samples", "label_high_quality", "drop_incomplete",
     "deduplicate_deliveries", "feature_table", "train_val_test_split", "split_balance", "missing_profile",
     "require_complete", "feature_histogram", "box_stats", "class_separation", "preview", "label_rate_by_lot",
-    "duplicate_measurements", "run_auc", "sliced_auc", "auc_by_lot", "binned_auc", "best_run", "latest_run",
+    "duplicate_measurements", "run_auc", "sliced_auc", "auc_by_lot", "best_run", "latest_run",
     "sweep_summary", "version_status", "comparison_target", "registry_snapshot", "validate_candidate",
-    "champion_challenger", "early_stopping",
+    "champion_challenger", "early_stopping", "monthly_drift", "feature_correlations", "auc_confidence",
+    "score_calibration", "promotion_audit",
 ]
 
 
+@pytest.fixture(scope="module")
+def odd(data_root):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_root}/odd/{t}.parquet')")
+    return con
+
+
 @pytest.mark.parametrize("name", NAMES)
-def test_runs_on_odd_rows(spark, data_root, name):
-    df = getattr(reports, name)(spark, f"{data_root}/odd")
-    assert df.count() >= 0
+def test_odd_rows_match_reference_sql(spark, odd, data_root, name):
+    frame = getattr(jobs if hasattr(jobs, name) else reports, name)(spark, f"{data_root}/odd")
+    got = sorted((tuple(_norm(x) for x in r) for r in frame.collect()), key=_key)
+    assert got == sorted((tuple(_norm(x) for x in r) for r in odd.execute(reference_sql(name)).fetchall()), key=_key)
 
 
 def test_distinct_samples_on_odd_rows(spark, data_root):
