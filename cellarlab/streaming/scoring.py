@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarlab.functions import is_red_flag
+from cellarlab.operators.boosting import BoostedModel
+from cellarlab.operators.forest import Forest
 from cellarlab.operators.scoring import score_table
 from cellarlab.schema import MEASUREMENTS
 
@@ -23,7 +25,7 @@ from cellarlab.schema import MEASUREMENTS
 def start_scoring(
     spark: SparkSession,
     samples_dir: str,
-    model: PipelineModel,
+    model: Forest | PipelineModel | BoostedModel,
     inputs: list[str],
     root: str,
     file_glob: str = "*.parquet",
