@@ -48,20 +48,21 @@ def start_ingest(
     source_dir: str,
     root: str,
     file_glob: str = "*.parquet",
-    files_per_batch: int = 1,
+    bytes_per_batch: int = 1 << 30,
     available_now: bool = True,
 ):
     """Start the ingestion stream; returns the ``StreamingQuery``.
 
     Parsed rows go to ``<root>/parsed``, rejected lines to
-    ``<root>/quarantine``, progress to ``<root>/checkpoint``.
+    ``<root>/quarantine``, progress to ``<root>/checkpoint``. Each batch looks for
+    headers in all files, so batches go by size: there are few, however many files land.
     """
     parsed_path = posixpath.join(root, "parsed")
     quarantine_path = posixpath.join(root, "quarantine")
     stream = (
         spark.readStream.schema(RAW_LINES_SCHEMA)
         .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(source_dir)
     )
 

@@ -34,7 +34,7 @@ def start_scoring(
 ):
     """Start the scoring stream over sample files in ``samples_dir``."""
     updates = posixpath.join(root, "updates")
-    reader = spark.readStream.option("pathGlobFilter", file_glob).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.option("pathGlobFilter", file_glob).option("maxBytesPerTrigger", 1 << 30)
     if schema is None:
         schema = spark.read.option("pathGlobFilter", file_glob).parquet(samples_dir).schema
     stream = reader.schema(schema).parquet(samples_dir)
