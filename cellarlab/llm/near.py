@@ -120,6 +120,11 @@ def _by_edits(apart: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
     All are above 0, so these pairs meet in a common edit among the rarest few of each.
     Two near ones need no link, as the leader joins them already.
+
+    Members that both changed one passage share its edits without being similar. So a pair
+    counts only where it can still reach the number of shared edits that its own sizes ask
+    for: from the first edit that two members share, in the order of rarity, each must have
+    that many left.
     """
     r, percent = (1 - threshold) / (1 + threshold), round(100 * threshold)
 
@@ -151,11 +156,14 @@ def _by_edits(apart: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     ranked = every.join(shared, ["lead", "edit"]).groupBy("lead", "id").agg(F.array_sort(F.collect_list(F.struct("users", "edit"))).alias("v"))
     alone = F.size("edits") - F.size("v")
     met = edited.join(ranked, ["lead", "id"]).withColumns({"early": F.col("early") - alone, "late": F.col("late") - alone}).where("late > 0")
-    met = met.select("lead", "id", "n", "group", "near", "early", F.posexplode(F.slice("v", 1, F.col("late"))).alias("at", "v"))
-    met = settled(met.select("lead", "id", "n", "group", "near", (F.col("at") < F.col("early")).alias("early"), F.col("v.edit").alias("edit")))
-    far = met.where("not near").select("lead", "edit", F.col("id").alias("a"), F.col("n").alias("m"), F.col("group").alias("other"), F.col("early").alias("both"))
+    # two members are similar if they share at least the sum of their needs
+    met = met.withColumns({"need": (F.size("edits") - r * F.col("n")) / 2, "size": F.size("v")})
+    met = met.select("lead", "id", "n", "group", "near", "early", "need", "size", F.posexplode(F.slice("v", 1, F.col("late"))).alias("at", "v"))
+    met = settled(met.select("lead", "id", "n", "group", "near", (F.col("at") < F.col("early")).alias("early"), "need", (F.col("size") - F.col("at")).alias("left"), F.col("v.edit").alias("edit")))
+    far = met.where("not near").select("lead", "edit", F.col("id").alias("a"), F.col("n").alias("m"), F.col("group").alias("other"), F.col("early").alias("both"), F.col("need").alias("needs"), F.col("left").alias("rest"))
     alike = (F.col("n") >= F.col("m") * threshold) & (F.col("m") >= F.col("n") * threshold)
-    pairs = met.where("early").join(far, ["lead", "edit"]).where((F.col("group") != F.col("other")) & (F.col("near") | F.col("both") & (F.col("id") < F.col("a"))) & alike)
+    enough = F.col("need") + F.col("needs") <= F.least("left", "rest") + 1e-6
+    pairs = met.where("early").join(far, ["lead", "edit"]).where((F.col("group") != F.col("other")) & (F.col("near") | F.col("both") & (F.col("id") < F.col("a"))) & alike & enough)
     return to_leader.union(pairs.select("a", F.col("id").alias("b")))
 
 

@@ -319,3 +319,21 @@ def test_long_lists_lose_no_link(spark):
             break
     found = near.near_duplicates(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"), 3, 0.85)
     assert {r.id: r.component_id for r in found.collect()} == dict(enumerate(want))
+
+
+def test_members_with_too_different_edits_are_not_paired(spark):
+    """Members of a family (made up here) that share edits, but differ from each other by more than similar sets may."""
+    rng = random.Random(7)
+    base, new = range(150), range(1000, 1060)
+
+    def edited(n):
+        return set(base) - set(rng.sample(base, n)) | set(rng.sample(new, n))
+
+    sets = [set(base)] + [edited(13) for _ in range(30)] + [edited(30) for _ in range(30)]
+    twin = sorted(sets[1] - {min(sets[1])} | {2000})
+    sets.append(set(twin))
+    apart = spark.createDataFrame([(1, i, 150, int(i == 0), i, len(sets)) for i in range(len(sets))], "value long, id long, n long, weight long, group long, size long")
+    members = spark.createDataFrame([(i, bytearray(np.array(sorted(s), np.uint64).tobytes())) for i, s in enumerate(sets)], "id long, members binary")
+    pairs = {tuple(sorted((r.a, r.b))) for r in near._by_edits(apart, members, 0.85).collect()}
+    assert (1, 61) in pairs
+    assert not [p for p in pairs if abs(len(sets[p[0]] ^ sets[0]) - len(sets[p[1]] ^ sets[0])) > 300 * 0.15 / 1.85]
