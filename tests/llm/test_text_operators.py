@@ -337,3 +337,17 @@ def test_members_with_too_different_edits_are_not_paired(spark):
     pairs = {tuple(sorted((r.a, r.b))) for r in near._by_edits(apart, members, 0.85).collect()}
     assert (1, 61) in pairs
     assert not [p for p in pairs if abs(len(sets[p[0]] ^ sets[0]) - len(sets[p[1]] ^ sets[0])) > 300 * 0.15 / 1.85]
+
+
+def test_repeated_strings_are_compared_lot_by_lot():
+    """The strings of a lot are released before those of later lots are read."""
+    read = []
+
+    def rows():
+        for lot in (2, 2, 5, 9):
+            read.append(lot)
+            run = np.array([(lot, 0, 3)], suffixes._RUN).tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([lot], pa.int32()), pa.array([run], pa.binary()), pa.array([b"abc"], pa.binary()), pa.array([None], pa.binary())], ["lot", "runs", "strings", "spans"])
+
+    found = [(data.tobytes(), run["id"].tolist(), len(read)) for _, data, run in suffixes.by_lot(rows())]
+    assert found == [(b"abcabc", [2, 2], 3), (b"abc", [5], 4), (b"abc", [9], 4)]
