@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 # Drawn rows of a node up to which one task grows it to its leaves.
 CUT = 100_000
 # Rows of a packed chunk, and nodes whose splits are searched at once.
-CHUNK, BLOCK = 65_536, 2_048
+CHUNK, BLOCK = 65_536, 256
 # Bins follow the quantiles of about this many training rows, chosen by their keys.
 QUANTILE_ROWS = 100_000
 # Votes are multiples of 1 / UNIT, so that their sum doesn't depend on its order.
@@ -115,16 +115,30 @@ class Growth:
         return total.reshape(shape)
 
     def best(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each node's best split by Gini impurity: candidate number, bin and gain (0 if there is none)."""
-        left = np.cumsum(counts, axis=2)
-        right = left[:, :, -1:, :] - left
-        whole = left[:, :1, -1, :]
-        pure = lambda c: (c * c).sum(axis=-1) / np.maximum(c.sum(axis=-1), 1)
-        gain = pure(left) + pure(right) - pure(whole)[:, :, None]
-        gain = np.where((left.sum(axis=-1) > 0) & (right.sum(axis=-1) > 0), gain, 0).reshape(len(counts), -1)
-        found = np.argmax(gain, axis=1)
-        most = gain[np.arange(len(found)), found]
-        return found // self.n_bins, found % self.n_bins, np.where(most > 1e-9 * whole.sum(axis=(1, 2)), most, 0)
+        """Each node's best split by Gini impurity: candidate number, bin and gain (0 if there is none).
+
+        Every node must have rows. Small nodes leave most bins empty, so only bins with rows are compared.
+        """
+        zeros, ones = counts.reshape(-1, 2).T
+        cells = np.flatnonzero(zeros + ones)
+        candidate = cells // self.n_bins
+        first = np.flatnonzero(np.diff(candidate, prepend=-1))  # of each node's candidate, as all of them have rows
+        left, right, whole = [], [], []
+        for rows in (zeros[cells], ones[cells]):
+            upto = np.cumsum(rows)
+            before = (upto - rows)[first]
+            total = np.diff(before, append=upto[-1])
+            left.append(upto - before[candidate])
+            right.append(total[candidate] - left[-1])
+            whole.append(total)
+        pure = lambda a, b: (a * a + b * b) / np.maximum(a + b, 1)
+        gain = np.where(right[0] + right[1] > 0, pure(*left) + pure(*right) - pure(*whole)[candidate], 0)
+        most = np.maximum.reduceat(gain, first[:: self.n_candidates])
+        node = candidate // self.n_candidates
+        hits = np.flatnonzero(gain == most[node])
+        found = cells[hits[np.searchsorted(node[hits], np.arange(len(counts)))]]
+        n_rows = (whole[0] + whole[1])[:: self.n_candidates]
+        return found // self.n_bins % self.n_candidates, found % self.n_bins, np.where(most > 1e-9 * n_rows, most, 0)
 
 
 def _children(places: np.ndarray) -> np.ndarray:
