@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from cellarlab.operators.prepare import DuplicateKeyError, attach_labels, preprocess, union_sources
+from cellarlab.operators.prepare import DuplicateKeyError, attach_labels, feature_rows, preprocess, union_sources
 from cellarlab.functions import high_quality_label
 from cellarlab.schema import MEASUREMENTS
 
@@ -44,3 +44,11 @@ def test_attach_labels(spark):
     bad = spark.createDataFrame([(1, 1.0), (1, 2.0)], "sample_id long, x double")
     with pytest.raises(DuplicateKeyError):
         attach_labels(bad, lab)
+
+
+def test_copies_are_collapsed_without_sorting(spark):
+    rows = [(i, "red", 8, *[float(i)] * 11) for i in (1, 1, 2)] + [(3, None, None, *[1.0] * 11), (4, "red", 8, *[None] * 11)]
+    schema = "sample_id long, wine_type string, quality int, " + ", ".join(f"{m} double" for m in MEASUREMENTS)
+    found = feature_rows(spark.createDataFrame(rows, schema))
+    assert sorted((r.sample_id, r.pH, r.is_red, r.label) for r in found.collect()) == [(1, 1.0, 1, 1), (2, 2.0, 1, 1), (3, 1.0, 0, 0)]
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
